@@ -207,3 +207,64 @@ def _first_reportable_file(feed: DataFrame, country: str) -> str:
     if not rows:
         raise ValueError("no invoice file passes validation")
     return rows[0]["file_name"]
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters.
+
+_INTEGER = "[+-]?[0-9]+"
+
+QUARANTINE_INVOICE_FEED_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, line_no, value FROM invoice_feed),
+s AS (SELECT *, string_split(value, ',') AS parts FROM f),
+r AS (
+  SELECT *,
+    CASE
+      WHEN value = '' THEN 'blank'
+      WHEN len(parts) <> 8 THEN 'arity'
+      WHEN NOT (regexp_full_match(parts[4], '{_INTEGER}') AND TRY_CAST(parts[4] AS BIGINT) IS NOT NULL)
+        THEN 'quantity'
+      WHEN NOT (parts[7] = '' OR (regexp_full_match(parts[7], '{_INTEGER}')
+                                  AND TRY_CAST(parts[7] AS BIGINT) IS NOT NULL))
+        THEN 'customer'
+    END AS reason
+  FROM s
+)
+SELECT file_name, line_no, reason,
+  CASE WHEN reason IS NULL THEN parts[1] END AS transaction_id,
+  CASE WHEN reason IS NULL THEN parts[2] END AS product_id,
+  CASE WHEN reason IS NULL THEN parts[3] END AS description,
+  CASE WHEN reason IS NULL THEN CAST(parts[4] AS BIGINT) END AS quantity,
+  CASE WHEN reason IS NULL THEN parts[5] END AS invoice_date,
+  CASE WHEN reason IS NULL THEN parts[6] END AS unit_price,
+  CASE WHEN reason IS NULL AND parts[7] <> '' THEN CAST(parts[7] AS BIGINT) END AS customer_id,
+  CASE WHEN reason IS NULL THEN parts[8] END AS country
+FROM r
+"""
+
+READ_TRANSACTIONS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, line_no, value FROM invoice_feed),
+s AS (SELECT *, string_split(value, ',') AS parts FROM f),
+good_files AS (
+  SELECT file_name FROM s GROUP BY file_name
+  HAVING bool_and(len(parts) = 8 AND regexp_full_match(parts[4], '{_INTEGER}')
+                  AND TRY_CAST(parts[4] AS BIGINT) IS NOT NULL)
+)
+SELECT file_name, line_no, parts[1] AS transaction_id, parts[2] AS product_id,
+  parts[3] AS description, CAST(parts[4] AS BIGINT) AS quantity, parts[5] AS invoice_date,
+  parts[6] AS unit_price,
+  CASE WHEN regexp_full_match(parts[7], '{_INTEGER}') THEN TRY_CAST(parts[7] AS BIGINT) END
+    AS customer_id,
+  parts[8] AS country
+FROM s WHERE file_name IN (SELECT file_name FROM good_files)
+"""
+
+INGEST_INVOICE_FEED_SQL = f"""
+WITH f AS (SELECT file_name, line_no, ANY_VALUE(value) AS value, MIN(received_at) AS received_at
+           FROM invoice_feed GROUP BY file_name, line_no),
+q AS (SELECT * FROM ({QUARANTINE_INVOICE_FEED_SQL}))
+SELECT q.file_name, q.line_no, f.received_at, transaction_id, product_id, description, quantity,
+       invoice_date, unit_price, customer_id, country
+FROM q JOIN f ON q.file_name = f.file_name AND q.line_no = f.line_no
+WHERE q.reason IS NULL
+"""

@@ -184,3 +184,134 @@ def coincident_points_job(spark: SparkSession, tables_dir: str, dataset: str = "
 def point_dimension_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, dimensions, weight and unusable points per dataset."""
     return px.point_dimension_profile(point_sets(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters: grid2d against
+# grid2d_near, two coordinates, squares added in coordinate order.
+
+
+def _sq(a: str, b: str) -> str:
+    return (
+        f"({a}.coords[1] - {b}.coords[1]) * ({a}.coords[1] - {b}.coords[1]) + "
+        f"({a}.coords[2] - {b}.coords[2]) * ({a}.coords[2] - {b}.coords[2])"
+    )
+
+
+_GRID_DISTANCES = f"""
+WITH p AS (SELECT point_id, coords, weight FROM point_sets WHERE dataset = 'grid2d'),
+c AS (SELECT center_idx, coords FROM cluster_centers WHERE center_set = 'grid2d_near'),
+dd AS (
+  SELECT p.point_id, p.weight, c.center_idx, {_sq('p', 'c')} AS sq_dist,
+         sqrt({_sq('p', 'c')}) AS dist
+  FROM p CROSS JOIN c
+),
+nearest AS (
+  SELECT point_id, weight, center_idx, dist FROM dd
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY point_id ORDER BY dist, center_idx) = 1
+)
+"""
+
+POINT_DISTANCES_SQL = _GRID_DISTANCES + "SELECT point_id, center_idx, sq_dist, dist FROM dd"
+
+NEAREST_CENTER_SQL = _GRID_DISTANCES + "SELECT point_id, center_idx, dist FROM nearest"
+
+CENTER_WEIGHTS_SQL = _GRID_DISTANCES + """
+SELECT c.center_idx, COUNT(n.point_id) AS weight
+FROM c LEFT JOIN (
+  SELECT point_id, center_idx FROM dd
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY point_id ORDER BY sq_dist, center_idx) = 1
+) n ON c.center_idx = n.center_idx
+GROUP BY c.center_idx
+"""
+
+CLUSTER_PROFILE_SQL = _GRID_DISTANCES + """
+SELECT c.center_idx, COUNT(n.point_id) AS num_points, COALESCE(SUM(n.weight), 0) AS total_weight,
+       MAX(n.dist) AS max_dist, AVG(n.dist) AS mean_dist
+FROM c LEFT JOIN nearest n ON c.center_idx = n.center_idx
+GROUP BY c.center_idx
+"""
+
+FARTHEST_POINTS_SQL = _GRID_DISTANCES + """
+SELECT CAST(rk AS INTEGER) AS rank, point_id, center_idx, dist FROM (
+  SELECT *, ROW_NUMBER() OVER (ORDER BY dist DESC, point_id) AS rk FROM nearest
+) WHERE rk <= 201
+"""
+
+KCENTER_OBJECTIVE_SQL = (
+    _GRID_DISTANCES + "SELECT dist AS objective FROM nearest ORDER BY dist DESC LIMIT 1 OFFSET 200"
+)
+
+OBJECTIVE_BY_OUTLIER_BUDGET_SQL = _GRID_DISTANCES + """
+SELECT CAST(rk - 1 AS INTEGER) AS z, dist AS objective FROM (
+  SELECT dist, ROW_NUMBER() OVER (ORDER BY dist DESC) AS rk FROM nearest
+) WHERE rk <= 301
+"""
+
+WEIGHTED_KCENTER_OBJECTIVE_SQL = _GRID_DISTANCES + """
+SELECT MIN(v.dist) AS objective FROM (SELECT DISTINCT dist FROM nearest) v
+WHERE (SELECT COALESCE(SUM(n.weight), 0) FROM nearest n WHERE n.dist > v.dist) <= 200
+"""
+
+UNCOVERED_POINTS_SQL = _GRID_DISTANCES + """
+SELECT point_id, weight FROM p
+WHERE point_id NOT IN (SELECT point_id FROM dd WHERE dist <= 9)
+"""
+
+UNCOVERED_WEIGHT_SQL = _GRID_DISTANCES + """
+SELECT COUNT(*) AS num_points, COALESCE(SUM(weight), 0) AS total_weight FROM p
+WHERE point_id NOT IN (SELECT point_id FROM dd WHERE dist <= 9)
+"""
+
+CENTER_BALL_WEIGHTS_SQL = _GRID_DISTANCES + """
+SELECT c.center_idx, COUNT(dd.point_id) AS num_points, COALESCE(SUM(dd.weight), 0) AS ball_weight
+FROM c LEFT JOIN dd ON c.center_idx = dd.center_idx AND dd.dist <= 9
+GROUP BY c.center_idx
+"""
+
+INITIAL_RADIUS_SQL = f"""
+WITH pre AS (
+  SELECT point_id, coords FROM point_sets WHERE dataset = 'grid2d' ORDER BY point_id LIMIT 210
+)
+SELECT COALESCE(MIN(sqrt({_sq('a', 'b')})), 0) / 2 AS radius
+FROM pre a JOIN pre b ON a.point_id < b.point_id
+"""
+
+BALL_WEIGHTS_SQL = f"""
+WITH p AS (SELECT point_id, coords, weight FROM point_sets WHERE dataset = 'grid2d')
+SELECT a.point_id, SUM(b.weight) AS ball_weight
+FROM p a JOIN p b ON sqrt({_sq('a', 'b')}) <= 3
+GROUP BY a.point_id
+"""
+
+DENSEST_BALL_SQL = f"""
+WITH p AS (SELECT point_id, coords, weight FROM point_sets WHERE dataset = 'grid2d'),
+bw AS (
+  SELECT a.point_id, SUM(b.weight) AS ball_weight
+  FROM p a JOIN p b ON sqrt({_sq('a', 'b')}) <= 3
+  GROUP BY a.point_id
+)
+SELECT bw.point_id, p.coords, bw.ball_weight
+FROM bw JOIN p ON bw.point_id = p.point_id
+WHERE bw.ball_weight > 0
+ORDER BY bw.ball_weight DESC, bw.point_id LIMIT 1
+"""
+
+COINCIDENT_POINTS_SQL = """
+SELECT MIN(point_id) AS first_point_id, arg_min(coords, point_id) AS coords,
+       COUNT(*) AS num_points, SUM(weight) AS total_weight
+FROM point_sets WHERE dataset = 'collider7d'
+GROUP BY coords HAVING COUNT(*) >= 2
+"""
+
+POINT_DIMENSION_PROFILE_SQL = """
+WITH bad AS (
+  SELECT DISTINCT point_id FROM (SELECT point_id, unnest(coords) AS x FROM point_sets)
+  WHERE x IS NULL OR isnan(x) OR isinf(x)
+)
+SELECT dataset, COUNT(*) AS num_points,
+       CAST(MIN(len(coords)) AS INTEGER) AS min_dim, CAST(MAX(len(coords)) AS INTEGER) AS max_dim,
+       SUM(weight) AS total_weight,
+       COUNT(*) FILTER (WHERE coords IS NULL OR point_id IN (SELECT point_id FROM bad)) AS bad_points
+FROM point_sets GROUP BY dataset
+"""

@@ -36,3 +36,50 @@ def country_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def product_description_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products sold under more than one description."""
     return q.product_description_variants(invoice_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return with their default parameters.
+
+_LINE = "transaction_id, product_id, description, quantity, invoice_date, unit_price, customer_id, country"
+
+DEDUPE_INVOICE_LINES_SQL = (
+    "SELECT " + _LINE + ", MIN(received_at) AS received_at, COUNT(*) AS copies "
+    "FROM invoice_lines GROUP BY " + _LINE
+)
+
+INVOICE_LINE_DUPLICATES_SQL = (
+    "SELECT transaction_id, product_id, quantity, customer_id, COUNT(*) AS copies, "
+    "MIN(received_at) AS first_received, MAX(received_at) AS last_received, "
+    "COUNT(*) - COUNT(DISTINCT received_at) AS exact_repeats "
+    "FROM invoice_lines GROUP BY " + _LINE + " HAVING COUNT(*) >= 2"
+)
+
+LATE_INVOICE_LINES_SQL = """
+SELECT * FROM (
+  SELECT transaction_id, product_id, quantity, customer_id, invoice_date, received_at,
+         (epoch_us(received_at) - epoch_us(strptime(invoice_date, '%Y-%m-%d %H:%M:%S')))
+           / 3600000000.0 AS delay_hours
+  FROM invoice_lines
+) WHERE delay_hours > 48
+"""
+
+COUNTRY_NAME_VARIANTS_SQL = """
+WITH v AS (
+  SELECT country, COUNT(*) AS num_rows,
+         lower(regexp_replace(country, '^\\s+|\\s+$', '', 'g')) AS normalized
+  FROM invoice_lines WHERE country IS NOT NULL GROUP BY country
+)
+SELECT normalized, country, num_rows FROM v
+WHERE normalized IN (SELECT normalized FROM v GROUP BY normalized HAVING COUNT(*) >= 2)
+"""
+
+PRODUCT_DESCRIPTION_VARIANTS_SQL = """
+WITH v AS (
+  SELECT product_id, description, COUNT(*) AS num_rows
+  FROM invoice_lines WHERE description IS NOT NULL GROUP BY 1, 2
+)
+SELECT product_id, description, num_rows,
+       COUNT(*) OVER (PARTITION BY product_id) AS num_variants
+FROM v QUALIFY COUNT(*) OVER (PARTITION BY product_id) >= 2
+"""
