@@ -37,11 +37,13 @@ def sq_dist_expr(a: Column, b: Column, dim: int | None = None) -> Column:
     return total if total is not None else F.lit(0.0)
 
 
-def sq_dist_to_literal(a: Column, center: Sequence[float]) -> Column:
-    """Squared distance from an ``array<double>`` column to a fixed point."""
+def sq_dist_to_literal(a: Column | Sequence[Column], center: Sequence[float]) -> Column:
+    """Squared distance to a fixed point from an ``array<double>`` column, or
+    from a list of per-coordinate columns (see :func:`with_coordinates`)."""
     total = None
     for i, c in enumerate(center):
-        diff = a[i] - F.lit(float(c))
+        x = a[i] if isinstance(a, (list, tuple)) else a[i]
+        diff = x - F.lit(float(c))
         term = diff * diff
         total = term if total is None else total + term
     return total if total is not None else F.lit(0.0)
@@ -81,8 +83,24 @@ def checked_coords(coords: Column, dim: int | None = None, what: str = "point")
     return F.when(coords_ok(coords, dim), coords).otherwise(F.raise_error(F.lit(msg)))
 
 
+def with_coordinates(df, coords: Column, dim: int, what: str = "point", prefix: str = "_x"):
+    """``df`` plus one double column per coordinate of the checked ``coords``.
+
+    Distances to many fixed centers then read plain columns, and the
+    coordinate check runs once per row instead of once per term; the
+    generated code stays small enough for whole-stage compilation.
+    Returns the frame and the coordinate columns.
+    """
+    checked = df.withColumn(prefix + "c", checked_coords(coords, dim, what))
+    names = [f"{prefix}{i}" for i in range(dim)]
+    out = checked.select("*", *[F.col(prefix + "c")[i].alias(n) for i, n in enumerate(names)]).drop(
+        prefix + "c"
+    )
+    return out, [F.col(n) for n in names]
+
+
 def nearest_of(
-    coords: Column,
+    coords: Column | Sequence[Column],
     centers: Sequence[tuple[int, Sequence[float]]],
     by: str = "dist",
 ) -> Column:

@@ -31,8 +31,8 @@ from kcentric.operators.proximity import uniform_dimension
 
 # Cells are this much wider than the radius, so that rounding in x / width
 # can never put two points within the radius two cells apart.
-_CELL_SLACK = 1.0 + 1e-6
-_GRID_AXES = 3
+CELL_SLACK = 1.0 + 1e-6
+GRID_AXES = 3
 
 
 def _normalized(coords):
@@ -67,8 +67,8 @@ def weight_within(
         joined = keyed.join(merged, keyed["p_c"] == merged["t_c"])
         return joined.groupBy(id_col).agg(F.sum("t_w").cast("long").alias("ball_weight"))
 
-    width = r * _CELL_SLACK
-    axes = min(dim, _GRID_AXES)
+    width = r * CELL_SLACK
+    axes = min(dim, GRID_AXES)
 
     def cell(c):
         return [F.floor(c[i] / F.lit(width)) for i in range(axes)]

@@ -41,6 +41,7 @@ with ``alpha = 2`` and the strict boundary.
 
 from __future__ import annotations
 
+import itertools
 import sys
 import time
 from dataclasses import dataclass, field
@@ -52,7 +53,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kcentric.functions.distance import checked_coords, sq_dist_to_literal
-from kcentric.operators.balls import weight_within
+from kcentric.operators.balls import CELL_SLACK, GRID_AXES, weight_within
 from kcentric.operators.coreset import _sq_to, weighted_coreset
 from kcentric.operators.proximity import INCLUSIVE, STRICT, uniform_dimension
 from kcentric.session import cut_lineage
@@ -132,12 +133,135 @@ def _adjacency(x: np.ndarray, radius: float) -> np.ndarray:
     return adj
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Concatenation of ``arange(s, s + c)`` for every (start, count) pair."""
+    total = int(counts.sum())
+    if total == 0:
+        return np.zeros(0, dtype=np.int64)
+    offsets = np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(starts, counts) + (np.arange(total, dtype=np.int64) - offsets)
+
+
+class _DenseNeighbours:
+    """Within-radius adjacency as an n-by-n boolean matrix."""
+
+    def __init__(self, x: np.ndarray, radius: float):
+        self.adj = _adjacency(x, radius)
+
+    def ball(self, w: np.ndarray) -> np.ndarray:
+        out = np.empty(self.adj.shape[0], dtype=np.float64)
+        for i0 in range(0, out.size, _BLOCK):
+            out[i0 : i0 + _BLOCK] = self.adj[i0 : i0 + _BLOCK].astype(np.float64) @ w
+        return out
+
+    def remove(self, ball: np.ndarray, rows: np.ndarray, w: np.ndarray) -> None:
+        for j0 in range(0, rows.size, _BLOCK):
+            part = rows[j0 : j0 + _BLOCK]
+            ball -= w[part] @ self.adj[part].astype(np.float64)
+
+
+class _SparseNeighbours:
+    """Within-radius neighbour lists (CSR), found through a grid on up to
+    three coordinates with cells a little wider than the radius; only points
+    in the same or adjacent cells are compared."""
+
+    def __init__(self, indptr: np.ndarray, indices: np.ndarray, n: int):
+        self.indptr = indptr
+        self.indices = indices
+        self.n = n
+
+    @classmethod
+    def build(cls, x: np.ndarray, radius: float, limit: int):
+        """Neighbour lists, or ``None`` if more than ``limit`` candidate
+        pairs would have to be compared."""
+        n, dim = x.shape
+        if radius == 0.0:
+            cells = (x + 0.0)
+            offsets = [tuple([0] * dim)]
+        else:
+            axes = min(dim, GRID_AXES)
+            cells = np.floor(x[:, :axes] / (radius * CELL_SLACK))
+            offsets = list(itertools.product((-1, 0, 1), repeat=axes))
+        values, ranks = [], []
+        for a in range(cells.shape[1]):
+            v, r = np.unique(cells[:, a], return_inverse=True)
+            values.append(v)
+            ranks.append(r.ravel().astype(np.int64))
+        strides = np.ones(len(values), dtype=np.int64)
+        for a in range(len(values) - 2, -1, -1):
+            strides[a] = strides[a + 1] * (len(values[a + 1]) + 1)
+        key = sum(ranks[a] * strides[a] for a in range(len(values)))
+        cell_keys, cell_of = np.unique(key, return_inverse=True)
+        cell_of = cell_of.ravel()
+        order = np.argsort(cell_of, kind="stable")
+        sizes = np.bincount(cell_of, minlength=cell_keys.size)
+        starts = np.cumsum(sizes) - sizes
+        targets = []
+        total = 0
+        for off in offsets:
+            nkey = np.zeros(n, dtype=np.int64)
+            ok = np.ones(n, dtype=bool)
+            for a in range(len(values)):
+                want = cells[:, a] + off[a]
+                r = np.searchsorted(values[a], want)
+                r = np.minimum(r, len(values[a]) - 1)
+                ok &= values[a][r] == want
+                nkey += r.astype(np.int64) * strides[a]
+            c = np.searchsorted(cell_keys, nkey)
+            c = np.minimum(c, cell_keys.size - 1)
+            ok &= cell_keys[c] == nkey
+            cnt = np.where(ok, sizes[c], 0)
+            total += int(cnt.sum())
+            if total > limit:
+                return None
+            targets.append((c, cnt))
+        rows_out, cols_out = [], []
+        for c, cnt in targets:
+            rows = np.repeat(np.arange(n, dtype=np.int64), cnt)
+            cols = order[_ranges(starts[c], cnt)]
+            if rows.size == 0:
+                continue
+            diff = x[rows, 0] - x[cols, 0]
+            acc = diff * diff
+            for d in range(1, dim):
+                diff = x[rows, d] - x[cols, d]
+                acc = acc + diff * diff
+            keep = np.sqrt(acc) <= radius
+            rows_out.append(rows[keep])
+            cols_out.append(cols[keep])
+        rows = np.concatenate(rows_out) if rows_out else np.zeros(0, dtype=np.int64)
+        cols = np.concatenate(cols_out) if cols_out else np.zeros(0, dtype=np.int64)
+        by_row = np.argsort(rows, kind="stable")
+        indptr = np.zeros(n + 1, dtype=np.int64)
+        np.cumsum(np.bincount(rows, minlength=n), out=indptr[1:])
+        return cls(indptr, cols[by_row], n)
+
+    def ball(self, w: np.ndarray) -> np.ndarray:
+        rows = np.repeat(np.arange(self.n), np.diff(self.indptr))
+        return np.bincount(rows, weights=w[self.indices], minlength=self.n)
+
+    def remove(self, ball: np.ndarray, rows: np.ndarray, w: np.ndarray) -> None:
+        cnt = self.indptr[rows + 1] - self.indptr[rows]
+        idx = _ranges(self.indptr[rows], cnt)
+        ball -= np.bincount(self.indices[idx], weights=np.repeat(w[rows], cnt), minlength=self.n)
+
+
+def _neighbours(x: np.ndarray, radius: float):
+    """Sparse neighbour lists when the grid prunes well, else a dense matrix."""
+    n = x.shape[0]
+    limit = max(1 << 20, (n * n) // 4)
+    found = _SparseNeighbours.build(x, radius, limit)
+    return found if found is not None else _DenseNeighbours(x, radius)
+
+
 def greedy_cover(
     x: np.ndarray, w: np.ndarray, k: int, z: float, alpha: float, boundary: str
 ) -> tuple[list[int], list[float]]:
     """Run the greedy cover on rows of ``x`` (in order) with weights ``w``.
 
-    Returns the chosen row positions and the radius guesses tried.
+    Returns the chosen row positions and the radius guesses tried. Weights
+    are whole numbers, so the float64 ball sums are exact and ties compare
+    exactly.
     """
     n = x.shape[0]
     if n == 0:
@@ -149,10 +273,8 @@ def greedy_cover(
     while True:
         select_r = (1 + 2 * alpha) * r
         cover_r = (3 + 4 * alpha) * r
-        adj = _adjacency(x, select_r)
-        ball = np.empty(n, dtype=np.float64)
-        for i0 in range(0, n, _BLOCK):
-            ball[i0 : i0 + _BLOCK] = adj[i0 : i0 + _BLOCK].astype(np.float64) @ wf
+        nbrs = _neighbours(x, select_r)
+        ball = nbrs.ball(wf)
         uncovered = np.ones(n, dtype=bool)
         left = float(wf.sum())
         centers: list[int] = []
@@ -163,9 +285,7 @@ def greedy_cover(
             near = d <= cover_r if boundary == INCLUSIVE else d < cover_r
             newly = np.flatnonzero(uncovered & near)
             if newly.size:
-                for j0 in range(0, newly.size, _BLOCK):
-                    rows = newly[j0 : j0 + _BLOCK]
-                    ball -= wf[rows] @ adj[rows].astype(np.float64)
+                nbrs.remove(ball, newly, wf)
                 uncovered[newly] = False
                 left -= float(wf[newly].sum())
         if left <= z:

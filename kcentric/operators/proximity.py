@@ -27,6 +27,7 @@ from kcentric.functions.distance import (
     nearest_of,
     sq_dist_expr,
     sq_dist_to_literal,
+    with_coordinates,
 )
 
 # Largest center set written into a query as literals. Every center costs
@@ -107,6 +108,27 @@ def checked_points(points: DataFrame, dim: int) -> Column:
     return checked_coords(F.col("coords"), dim, "point")
 
 
+# Distance terms per row (centers times dimension) above which scoring is
+# CPU-bound enough to be worth spreading over every core.
+WIDE_SCORING_TERMS = 64
+
+
+def spread_for_scoring(points: DataFrame, cl: CenterList) -> DataFrame:
+    """Spread ``points`` over all cores when scoring is CPU-heavy and the
+    scan yields fewer partitions than there are cores.
+
+    A large input already arrives in many splits and is left alone; a
+    small table stored as a single block would otherwise be scored by one
+    task.
+    """
+    if len(cl) * cl.dim < WIDE_SCORING_TERMS:
+        return points
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() >= cores:
+        return points
+    return points.repartition(cores)
+
+
 def point_distances(points: DataFrame, centers) -> DataFrame:
     """``point_id, center_idx, sq_dist, dist`` for every (point, center) pair.
 
@@ -114,17 +136,17 @@ def point_distances(points: DataFrame, centers) -> DataFrame:
     center, so the plan has no join.
     """
     cl = center_list(centers)
-    coords = checked_points(points, cl.dim)
+    points = spread_for_scoring(points.select("point_id", "coords"), cl)
+    base, xs = with_coordinates(points, F.col("coords"), cl.dim)
     entries = [
         F.struct(
             F.lit(idx).cast("int").alias("center_idx"),
-            sq_dist_to_literal(F.col("_c"), c).alias("sq_dist"),
+            sq_dist_to_literal(xs, c).alias("sq_dist"),
         )
         for idx, c in cl.items
     ]
     return (
-        points.select("point_id", coords.alias("_c"))
-        .select("point_id", F.explode(F.array(*entries)).alias("_e"))
+        base.select("point_id", F.explode(F.array(*entries)).alias("_e"))
         .select(
             "point_id",
             F.col("_e.center_idx").alias("center_idx"),
@@ -142,11 +164,11 @@ def assign_nearest(points: DataFrame, centers, by: str = "dist") -> DataFrame:
     the rooted distance.
     """
     cl = center_list(centers)
-    coords = checked_points(points, cl.dim)
-    best = nearest_of(coords, cl.items, by=by)
-    out = points.withColumn("_best", best)
+    base, xs = with_coordinates(spread_for_scoring(points, cl), F.col("coords"), cl.dim)
+    out = base.withColumn("_best", nearest_of(xs, cl.items, by=by))
     d = F.col("_best.d") if by == "dist" else F.sqrt(F.col("_best.d"))
-    return out.withColumn("center_idx", F.col("_best.idx")).withColumn("dist", d).drop("_best")
+    out = out.withColumn("center_idx", F.col("_best.idx")).withColumn("dist", d)
+    return out.drop("_best", *[f"_x{i}" for i in range(cl.dim)])
 
 
 def nearest_center(points: DataFrame, centers) -> DataFrame:
@@ -301,7 +323,7 @@ def weighted_kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
     return spark.createDataFrame([(float(value),)], "objective double")
 
 
-def coverage_test(coords: Column, cl: CenterList, radius: float, boundary: str) -> Column:
+def coverage_test(coords, cl: CenterList, radius: float, boundary: str) -> Column:
     """True when some center lies within ``radius`` (``<=``, or ``<`` if strict)."""
     if boundary not in (INCLUSIVE, STRICT):
         raise ValueError("boundary must be 'inclusive' or 'strict'")
@@ -323,8 +345,9 @@ def uncovered_points(
     if radius is None or radius < 0:
         raise ValueError("radius must be >= 0")
     cl = center_list(centers)
-    covered = coverage_test(checked_points(points, cl.dim), cl, radius, boundary)
-    return points.where(~covered).select("point_id", "weight")
+    base, xs = with_coordinates(points.select("point_id", "coords", "weight"), F.col("coords"), cl.dim)
+    covered = coverage_test(xs, cl, radius, boundary)
+    return base.where(~covered).select("point_id", "weight")
 
 
 def uncovered_weight(
@@ -347,12 +370,11 @@ def center_ball_weights(points: DataFrame, centers, radius: float) -> DataFrame:
     if radius is None or radius < 0:
         raise ValueError("radius must be >= 0")
     cl = center_list(centers)
-    coords = checked_points(points, cl.dim)
     r = F.lit(float(radius))
-    base = points.select(coords.alias("_c"), "weight")
+    base, xs = with_coordinates(points.select("coords", "weight"), F.col("coords"), cl.dim)
     aggs = []
     for idx, c in cl.items:
-        inside = F.sqrt(sq_dist_to_literal(F.col("_c"), c)) <= r
+        inside = F.sqrt(sq_dist_to_literal(xs, c)) <= r
         aggs.append(F.sum(F.when(inside, F.lit(1)).otherwise(F.lit(0))).alias(f"n{idx}"))
         aggs.append(F.sum(F.when(inside, F.col("weight")).otherwise(F.lit(0))).alias(f"w{idx}"))
     row = base.agg(*aggs)
