@@ -14,9 +14,13 @@ the centers', fails the query.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +34,11 @@ from kcentric.functions.distance import (
     with_coordinates,
 )
 
+# The Arrow scoring function below runs in Python workers, which may not
+# have this package installed; pickling this module's functions by value
+# ships their code with each task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest center set written into a query as literals. Every center costs
 # one distance expression per point, so the bound also caps the size of the
 # generated code.
@@ -156,19 +165,72 @@ def point_distances(points: DataFrame, centers) -> DataFrame:
     )
 
 
+def _nearest_batches(centers: np.ndarray, idx: np.ndarray, dim: int, by: str):
+    """Arrow function adding ``center_idx`` and ``dist`` to each batch.
+
+    Squares are added in coordinate order and a later center replaces the
+    best only when strictly closer, exactly as the column expression does.
+    """
+
+    def run(batches):
+        for batch in batches:
+            n = batch.num_rows
+            x = [batch.column(f"_x{i}").to_numpy(zero_copy_only=False) for i in range(dim)]
+            best = np.full(n, np.inf)
+            arg = np.zeros(n, dtype=np.int32)
+            for j in range(centers.shape[0]):
+                diff = x[0] - centers[j, 0]
+                acc = diff * diff
+                for i in range(1, dim):
+                    diff = x[i] - centers[j, i]
+                    acc = acc + diff * diff
+                key = np.sqrt(acc) if by == "dist" else acc
+                closer = key < best
+                best = np.where(closer, key, best)
+                arg = np.where(closer, idx[j], arg)
+            dist = best if by == "dist" else np.sqrt(best)
+            cols = [batch.column(i) for i in range(batch.num_columns)]
+            names = list(batch.schema.names)
+            yield pa.RecordBatch.from_arrays(
+                cols + [pa.array(arg, pa.int32()), pa.array(dist, pa.float64())],
+                names + ["center_idx", "dist"],
+            )
+
+    return run
+
+
 def assign_nearest(points: DataFrame, centers, by: str = "dist") -> DataFrame:
     """The input rows plus ``center_idx`` and ``dist`` of the nearest center.
 
     ``by='dist'`` compares rooted distances and ``by='sq'`` squared ones; in
     both, equal values go to the lowest ``center_idx``. ``dist`` is always
     the rooted distance.
+
+    Narrow center sets are scored by one generated projection. For wide ones
+    (more than :data:`WIDE_SCORING_TERMS` distance terms per row) that
+    projection compiles to a method too large for the JVM to optimise, so
+    the coordinates are handed in Arrow batches to a vectorised NumPy pass
+    that adds the same terms in the same order.
     """
     cl = center_list(centers)
     base, xs = with_coordinates(spread_for_scoring(points, cl), F.col("coords"), cl.dim)
+    xcols = [f"_x{i}" for i in range(cl.dim)]
+    if len(cl) * cl.dim > WIDE_SCORING_TERMS:
+        centers_np = np.array([c for _, c in cl.items], dtype=np.float64)
+        idx = np.array(cl.indices(), dtype=np.int32)
+        schema = T.StructType(
+            base.schema.fields
+            + [
+                T.StructField("center_idx", T.IntegerType(), False),
+                T.StructField("dist", T.DoubleType(), False),
+            ]
+        )
+        out = base.mapInArrow(_nearest_batches(centers_np, idx, cl.dim, by), schema)
+        return out.drop(*xcols)
     out = base.withColumn("_best", nearest_of(xs, cl.items, by=by))
     d = F.col("_best.d") if by == "dist" else F.sqrt(F.col("_best.d"))
     out = out.withColumn("center_idx", F.col("_best.idx")).withColumn("dist", d)
-    return out.drop("_best", *[f"_x{i}" for i in range(cl.dim)])
+    return out.drop("_best", *xcols)
 
 
 def nearest_center(points: DataFrame, centers) -> DataFrame:
