@@ -10,11 +10,13 @@ Checkpoints and output tables live in a fresh folder under the shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kcentric.operators.proximity import center_list
 from kcentric.session import new_work_dir
 from kcentric.sources.tables import cluster_centers, table_path
 from kcentric.streaming import feeds as sf
+from kcentric.streaming import kcenter as sk
 from kcentric.streaming import popularity as sp
 
 # Center set used for each dataset by the streaming assignment job.
@@ -70,3 +72,34 @@ def stream_nearest_center_job(
     return sf.stream_nearest_center(
         spark, table_path(tables_dir, "point_feed"), new_work_dir(spark, "stream-nearest"), sets
     )
+
+
+def stream_kcenter_outliers_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = "grid2d",
+    k: int = 9,
+    z: int = 200,
+    num_shards: int = 4,
+) -> DataFrame:
+    """Centers of k-center with outliers kept over the point stream with a
+    bounded coreset; also reports the coreset size, the number of points it
+    stands for, and the radius guesses of the cover."""
+    result = sk.stream_kcenter_outliers(
+        spark,
+        table_path(tables_dir, "point_feed"),
+        new_work_dir(spark, "stream-kcenter"),
+        dataset,
+        k,
+        z,
+        num_shards,
+    )
+    return result.centers.select(
+        "center_idx",
+        "point_id",
+        "coords",
+        F.lit(result.coreset_rows).cast("long").alias("coreset_rows"),
+        F.lit(int(result.timings["points_seen"])).cast("long").alias("points_seen"),
+        F.lit(len(result.guesses)).cast("int").alias("num_guesses"),
+        F.lit(result.guesses[-1] if result.guesses else None).cast("double").alias("final_guess"),
+    )

@@ -137,3 +137,36 @@ def test_stream_nearest_center(spark, scratch_dir):
         (r["point_id"], r["center_idx"], r["dist"]) for r in want
     ]
     assert [r["center_idx"] for r in got] == [0, 1, 0]
+
+
+def test_stream_kcenter_outliers_bounded_and_whole(spark, scratch_dir):
+    from kcentric.streaming import kcenter as sk
+
+    source = os.path.join(scratch_dir, "pts")
+    t = _ts("2026-02-01 08:00:00")
+    corners = [(0.0, 0.0), (100.0, 0.0), (0.0, 100.0)]
+    rows = []
+    for f in range(3):
+        lines = []
+        for i in range(40):
+            cx, cy = corners[i % 3]
+            lines.append(f"{cx + (i * 7 % 5) * 0.1},{cy + (i * 3 % 4) * 0.1}")
+        # one far-away outlier, one malformed line and one other dataset per file
+        lines += ["5000,5000", "1,x"]
+        frame = [(f"drop/grid2d/f{f}.txt", n + 1, v, t) for n, v in enumerate(lines)]
+        frame.append((f"drop/other/f{f}.txt", 1, "1,2,3", t))
+        rows.append(frame)
+    work = os.path.join(scratch_dir, "skc")
+    spark.createDataFrame(rows[0], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(source, "p0"))
+    sk.stream_kcenter_outliers(spark, source + "/*", work, "grid2d", 3, 3, 2, merge_factor=1)
+    for n in (1, 2):
+        spark.createDataFrame(rows[n], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"p{n}"))
+        # a file delivered again is seen once
+        spark.createDataFrame(rows[0], FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"r{n}"))
+        result = sk.stream_kcenter_outliers(spark, source + "/*", work, "grid2d", 3, 3, 2, merge_factor=1)
+    assert result.timings["points_seen"] == 3 * 41
+    assert result.coreset_rows <= 2 * (3 + 3 + 1)
+    got = sorted(tuple(round(c) for c in r["coords"]) for r in result.centers.collect())
+    assert [(round(x / 100) * 100, round(y / 100) * 100) for x, y in got] == sorted(
+        (int(x), int(y)) for x, y in corners
+    )
