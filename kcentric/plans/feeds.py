@@ -13,7 +13,7 @@ from kcentric.operators import popularity as pop
 from kcentric.session import new_work_dir
 from kcentric.sources import feeds as fd
 from kcentric.sources import ingest
-from kcentric.sources.tables import invoice_feed, point_feed
+from kcentric.sources.tables import invoice_feed, point_feed, read_table
 
 
 def readable_invoice_files(feed: DataFrame) -> list[str]:
@@ -127,7 +127,7 @@ def ingest_point_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every valid point feed line once, ids in arrival order; a second
     run over the same feed adds nothing."""
     target = new_work_dir(spark, "point-ingest")
-    feed = point_feed(spark, tables_dir)
+    feed = read_table(spark, tables_dir, "point_feed")
     ingest.ingest_point_feed(spark, feed, target)
     return ingest.ingest_point_feed(spark, feed, target)
 
@@ -268,3 +268,89 @@ SELECT q.file_name, q.line_no, f.received_at, transaction_id, product_id, descri
 FROM q JOIN f ON q.file_name = f.file_name AND q.line_no = f.line_no
 WHERE q.reason IS NULL
 """
+
+# A point field after trimming spaces: optional sign, digits, optional
+# fraction, optional exponent.
+_DECIMAL = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
+
+QUARANTINE_POINT_FEED_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, line_no, value FROM point_feed),
+s AS (
+  SELECT file_name, line_no, value,
+    regexp_extract(file_name, '(?:^|/)drop/([^/]+)/', 1) AS dataset,
+    list_transform(string_split(value, ','), lambda x: trim(x)) AS parts
+  FROM f
+),
+r AS (
+  SELECT *,
+    CASE
+      WHEN value = '' THEN 'blank'
+      WHEN NOT list_bool_and(list_transform(parts, lambda x:
+             regexp_full_match(x, '{_DECIMAL}') AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false)))
+        THEN 'number'
+      WHEN coalesce(len(parts) <> CASE dataset WHEN 'collider7d' THEN 7 WHEN 'grid2d' THEN 2 END, true)
+        THEN 'dimension'
+    END AS reason
+  FROM s
+)
+SELECT file_name, line_no, dataset, reason,
+  CASE WHEN reason IS NULL THEN list_transform(parts, lambda x: CAST(x AS DOUBLE)) END AS coords
+FROM r
+"""
+
+INGEST_POINT_FEED_SQL = f"""
+WITH t AS (SELECT file_name, line_no, MIN(received_at) AS received_at
+           FROM point_feed GROUP BY file_name, line_no),
+q AS (SELECT * FROM ({QUARANTINE_POINT_FEED_SQL}) WHERE reason IS NULL)
+SELECT q.dataset,
+  CAST(row_number() OVER (PARTITION BY q.dataset
+                          ORDER BY t.received_at, q.file_name, q.line_no) - 1 AS BIGINT) AS point_id,
+  q.file_name, q.line_no, q.coords
+FROM q JOIN t ON q.file_name = t.file_name AND q.line_no = t.line_no
+"""
+
+READ_POINTS_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, line_no, value FROM point_feed),
+s AS (SELECT *, list_transform(string_split(value, ','), lambda x: trim(x)) AS parts FROM f),
+good_files AS (
+  SELECT file_name FROM s GROUP BY file_name
+  HAVING bool_and(value <> '' AND list_bool_and(list_transform(parts, lambda x:
+           regexp_full_match(x, '{_DECIMAL}') AND coalesce(isfinite(TRY_CAST(x AS DOUBLE)), false))))
+     AND min(len(parts)) = max(len(parts))
+     AND bool_and(file_name IN (SELECT file_name FROM ({QUARANTINE_POINT_FEED_SQL}) GROUP BY file_name
+                                HAVING count(reason) = 0))
+  ORDER BY file_name LIMIT 1
+)
+SELECT CAST(line_no - 1 AS BIGINT) AS point_id,
+  list_transform(parts, lambda x: CAST(x AS DOUBLE)) AS coords
+FROM s WHERE file_name = (SELECT file_name FROM good_files)
+"""
+
+PRODUCT_POPULARITY_REPORT_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name, line_no, value FROM invoice_feed),
+s AS (SELECT *, string_split(value, ',') AS parts FROM f),
+chosen AS (
+  SELECT file_name FROM s GROUP BY file_name
+  HAVING bool_and(len(parts) = 8 AND regexp_full_match(parts[4], '{_INTEGER}')
+                  AND TRY_CAST(parts[4] AS BIGINT) IS NOT NULL
+                  AND (TRY_CAST(parts[4] AS BIGINT) <= 0
+                       OR (regexp_full_match(parts[7], '{_INTEGER}')
+                           AND TRY_CAST(parts[7] AS BIGINT) IS NOT NULL)))
+  ORDER BY file_name LIMIT 1
+),
+lines AS (SELECT * FROM s WHERE file_name = (SELECT file_name FROM chosen)),
+pairs AS (
+  SELECT DISTINCT parts[2] AS product_id, CAST(parts[7] AS BIGINT) AS customer_id
+  FROM lines WHERE CAST(parts[4] AS BIGINT) > 0
+),
+pop AS (SELECT product_id, count(*) AS popularity FROM pairs GROUP BY product_id),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY popularity DESC, product_id) AS INTEGER)
+    AS rank, product_id, popularity
+  FROM pop
+)
+SELECT rank, product_id, CAST(popularity AS BIGINT) AS popularity,
+  (SELECT CAST(count(*) AS BIGINT) FROM lines) AS num_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM pairs) AS num_pairs
+FROM ranked WHERE rank <= 10
+"""

@@ -123,22 +123,30 @@ def quarantined_lines(spark: SparkSession, target_dir: str) -> DataFrame:
     )
 
 
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """One row per ``(file_name, line_no)``: copies of a line delivered more
+    than once count from their first arrival."""
+    return lines.groupBy("file_name", "line_no").agg(
+        F.min("received_at").alias("received_at"), F.any_value("value").alias("value")
+    )
+
+
 def _point_rows(chunk: DataFrame, start_ids: dict[str, int]) -> DataFrame:
     """Valid and bad point lines of a chunk; valid ones numbered per dataset in
     ``(received_at, file_name, line_no)`` order after ``start_ids``.
 
     Numbering avoids a window over a whole dataset: valid lines are counted
-    per file (one row per file), running totals over files give each file's
-    first id, and a window inside each file numbers its lines.
+    per segment, the lines of one file that arrived at one time (one row per
+    segment), running totals over segments in ``(received_at, file_name)``
+    order give each segment's first id, and a window inside each segment
+    numbers its lines.
     """
     checked = quarantine_point_feed(chunk.drop("received_at")).join(
         chunk.select("file_name", "line_no", "received_at", "value"), ["file_name", "line_no"]
     )
     valid = checked.where(F.col("reason").isNull())
-    per_file = valid.groupBy("dataset", "file_name").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_t")
-    )
-    before = Window.partitionBy("dataset").orderBy("_t", "file_name").rowsBetween(
+    per_file = valid.groupBy("dataset", "received_at", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("dataset").orderBy("received_at", "file_name").rowsBetween(
         Window.unboundedPreceding, -1
     )
     base = F.lit(0).cast("long")
@@ -146,12 +154,13 @@ def _point_rows(chunk: DataFrame, start_ids: dict[str, int]) -> DataFrame:
         base = F.when(F.col("dataset") == F.lit(name), F.lit(first).cast("long")).otherwise(base)
     offsets = per_file.select(
         "dataset",
+        "received_at",
         "file_name",
         (base + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"),
     )
-    within = Window.partitionBy("file_name").orderBy("line_no")
+    within = Window.partitionBy("file_name", "received_at").orderBy("line_no")
     numbered = (
-        valid.join(offsets, ["dataset", "file_name"])
+        valid.join(offsets, ["dataset", "received_at", "file_name"])
         .withColumn("point_id", F.col("_offset") + F.row_number().over(within) - 1)
         .select(
             "file_name",
@@ -202,7 +211,7 @@ def ingest_point_feed(
                 .collect()
             ):
                 start_ids[r["dataset"]] = int(r["m"]) + 1
-        chunk = feed.where(F.col("file_name").isin(names)).dropDuplicates(["file_name", "line_no"])
+        chunk = first_arrivals(feed.where(F.col("file_name").isin(names)))
         _append(_point_rows(chunk, start_ids), target_dir, chunk_list, f"chunk-{start}")
     return loaded_points(spark, target_dir)
 

@@ -172,3 +172,19 @@ def test_ingest_point_feed_ids_in_arrival_order(spark, scratch_dir):
         ("grid2d", 1, "drop/grid2d/b1.txt", 3),
         ("grid2d", 2, "drop/grid2d/b3.txt", 1),
     ]
+
+
+def test_ingest_point_feed_numbers_by_line_arrival(spark, scratch_dir):
+    rows = [
+        ("drop/grid2d/a.txt", 1, "1,1", "2026-01-01 10:00:00"),
+        # line 2 of a.txt came later than b.txt, and was delivered twice
+        ("drop/grid2d/a.txt", 2, "2,2", "2026-01-03 10:00:00"),
+        ("drop/grid2d/a.txt", 2, "2,2", "2026-01-04 10:00:00"),
+        ("drop/grid2d/b.txt", 1, "3,3", "2026-01-02 10:00:00"),
+    ]
+    feed = spark.createDataFrame(rows, "file_name string, line_no bigint, value string, t string").select(
+        "file_name", "line_no", "value", F.to_timestamp("t").alias("received_at")
+    )
+    out = ingest.ingest_point_feed(spark, feed, os.path.join(scratch_dir, "p")).collect()
+    got = sorted((r["point_id"], r["file_name"], r["line_no"]) for r in out)
+    assert got == [(0, "drop/grid2d/a.txt", 1), (1, "drop/grid2d/b.txt", 1), (2, "drop/grid2d/a.txt", 2)]

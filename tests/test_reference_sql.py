@@ -57,6 +57,13 @@ CASES = {
     "quarantine_invoice_feed": (feeds.quarantine_invoice_feed_job, feeds.QUARANTINE_INVOICE_FEED_SQL),
     "read_transactions": (feeds.read_transactions_job, feeds.READ_TRANSACTIONS_SQL),
     "ingest_invoice_feed": (feeds.ingest_invoice_feed_job, feeds.INGEST_INVOICE_FEED_SQL),
+    "quarantine_point_feed": (feeds.quarantine_point_feed_job, feeds.QUARANTINE_POINT_FEED_SQL),
+    "ingest_point_feed": (feeds.ingest_point_feed_job, feeds.INGEST_POINT_FEED_SQL),
+    "read_points": (feeds.read_points_job, feeds.READ_POINTS_SQL),
+    "product_popularity_report": (
+        feeds.product_popularity_report_job,
+        feeds.PRODUCT_POPULARITY_REPORT_SQL,
+    ),
     "point_distances": (proximity.point_distances_job, proximity.POINT_DISTANCES_SQL),
     "nearest_center": (proximity.nearest_center_job, proximity.NEAREST_CENTER_SQL),
     "center_weights": (proximity.center_weights_job, proximity.CENTER_WEIGHTS_SQL),
