@@ -103,3 +103,17 @@ def stream_kcenter_outliers_job(
         F.lit(len(result.guesses)).cast("int").alias("num_guesses"),
         F.lit(result.guesses[-1] if result.guesses else None).cast("double").alias("final_guess"),
     )
+
+
+# Reference SQL (DuckDB) for the daily popularity stream with its default
+# 48-hour allowance: a line counts if it arrived by the end of its invoice
+# day plus the allowance.
+STREAM_DAILY_POPULARITY_SQL = """
+SELECT substr(invoice_date, 1, 10) AS day, product_id,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS popularity
+FROM invoice_lines
+WHERE quantity > 0 AND customer_id IS NOT NULL
+  AND received_at <= CAST(TRY_CAST(substr(invoice_date, 1, 10) AS DATE) AS TIMESTAMP) AT TIME ZONE 'UTC'
+                     + INTERVAL 72 HOUR
+GROUP BY 1, 2
+"""

@@ -110,7 +110,14 @@ def stream_purchase_summary(spark: SparkSession, source: str, work_dir: str) ->
 def stream_daily_popularity(
     spark: SparkSession, source: str, work_dir: str, lateness_hours: float = 48.0
 ) -> DataFrame:
-    """Distinct customers per product per invoice day, late lines set aside."""
+    """Distinct customers per product per invoice day, late lines set aside.
+
+    A line is late when it arrives after the end of its invoice day plus
+    ``lateness_hours``. The dedup state of a day is kept until the latest
+    invoice day seen is that allowance past it; since a line never arrives
+    before its own invoice time, any line older than that is late anyway,
+    so closing the day loses nothing.
+    """
     stream = invoice_stream(spark, source)
     day = F.substring("invoice_date", 1, 10)
     day_start = F.to_timestamp(F.concat(day, F.lit(" 00:00:00+00:00")), "yyyy-MM-dd HH:mm:ssXXX")

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from kcentric.plans import feeds, popularity, proximity, quality
+from kcentric.plans import feeds, popularity, proximity, quality, streams
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -57,6 +57,7 @@ CASES = {
     "quarantine_invoice_feed": (feeds.quarantine_invoice_feed_job, feeds.QUARANTINE_INVOICE_FEED_SQL),
     "read_transactions": (feeds.read_transactions_job, feeds.READ_TRANSACTIONS_SQL),
     "ingest_invoice_feed": (feeds.ingest_invoice_feed_job, feeds.INGEST_INVOICE_FEED_SQL),
+    "stream_daily_popularity": (streams.stream_daily_popularity_job, streams.STREAM_DAILY_POPULARITY_SQL),
     "quarantine_point_feed": (feeds.quarantine_point_feed_job, feeds.QUARANTINE_POINT_FEED_SQL),
     "ingest_point_feed": (feeds.ingest_point_feed_job, feeds.INGEST_POINT_FEED_SQL),
     "read_points": (feeds.read_points_job, feeds.READ_POINTS_SQL),
