@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kcentric.operators.proximity import center_list
+from kcentric.plans.feeds import QUARANTINE_INVOICE_FEED_SQL, QUARANTINE_POINT_FEED_SQL
 from kcentric.session import new_work_dir
 from kcentric.sources.tables import cluster_centers, table_path
 from kcentric.streaming import feeds as sf
@@ -117,3 +118,31 @@ WHERE quantity > 0 AND customer_id IS NOT NULL
                      + INTERVAL 72 HOUR
 GROUP BY 1, 2
 """
+
+
+# Reference SQL (DuckDB) for the feed streams above over the whole feed.
+
+STREAM_QUARANTINE_FEED_SQL = """
+WITH t AS (SELECT file_name, line_no, MIN(received_at) AS received_at
+           FROM invoice_feed GROUP BY file_name, line_no)
+SELECT q.file_name, q.line_no, t.received_at, reason, transaction_id, product_id, description,
+       quantity, invoice_date, unit_price, customer_id, country
+FROM (""" + QUARANTINE_INVOICE_FEED_SQL + """) q
+JOIN t ON q.file_name = t.file_name AND q.line_no = t.line_no
+"""
+
+# Nearest center of each valid point line, with grid2d_near for grid2d and
+# collider7d_ten for collider7d.
+STREAM_NEAREST_CENTER_SQL = """
+WITH q AS (SELECT * FROM (""" + QUARANTINE_POINT_FEED_SQL + """) WHERE reason IS NULL),
+c AS (SELECT dataset, center_idx, coords FROM cluster_centers
+      WHERE (dataset, center_set) IN (('grid2d', 'grid2d_near'), ('collider7d', 'collider7d_ten'))),
+dd AS (
+  SELECT q.file_name, q.line_no, q.dataset, CAST(c.center_idx AS INTEGER) AS center_idx,
+    sqrt(list_sum(list_transform(range(1, len(q.coords) + 1),
+      lambda i: (q.coords[i] - c.coords[i]) * (q.coords[i] - c.coords[i])))) AS dist
+  FROM q JOIN c ON q.dataset = c.dataset
+)
+SELECT file_name, line_no, dataset, center_idx, dist FROM dd
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY dist, center_idx) = 1
+"""

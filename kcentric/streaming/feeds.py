@@ -1,9 +1,10 @@
 """Streaming feed jobs: validate arriving invoice and point lines.
 
 Feed lines arrive as Parquet files of ``file_name, line_no, value,
-received_at``. A line delivered twice (same file and line number) is kept
-once by ``dropDuplicates`` under a watermark on the file's arrival time,
-which lets the state for old files go. Each micro-batch writes its good and
+received_at``. A line delivered twice (same file and line number, possibly
+at a different time) is kept once by ``dropDuplicatesWithinWatermark``:
+each key's state lives for ``REPEAT_WINDOW`` after its arrival and is then
+dropped, so the state stays bounded however long the feed runs. Each micro-batch writes its good and
 bad lines into batch-keyed tables (see :mod:`kcentric.streaming.sinks`), so
 with the query checkpoint every line is written exactly once.
 """
@@ -34,7 +35,7 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return (
         reader.parquet(stream_source(source))
         .withWatermark("received_at", REPEAT_WINDOW)
-        .dropDuplicates(["file_name", "line_no", "received_at"])
+        .dropDuplicatesWithinWatermark(["file_name", "line_no"])
     )
 
 
@@ -137,3 +138,4 @@ def stream_nearest_center(
     return read_batches(
         spark, out_path, "file_name string, line_no bigint, dataset string, center_idx int, dist double"
     ).select("file_name", "line_no", "dataset", "center_idx", "dist")
+

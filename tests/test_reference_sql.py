@@ -58,6 +58,8 @@ CASES = {
     "read_transactions": (feeds.read_transactions_job, feeds.READ_TRANSACTIONS_SQL),
     "ingest_invoice_feed": (feeds.ingest_invoice_feed_job, feeds.INGEST_INVOICE_FEED_SQL),
     "stream_daily_popularity": (streams.stream_daily_popularity_job, streams.STREAM_DAILY_POPULARITY_SQL),
+    "stream_quarantine_feed": (streams.stream_quarantine_feed_job, streams.STREAM_QUARANTINE_FEED_SQL),
+    "stream_nearest_center": (streams.stream_nearest_center_job, streams.STREAM_NEAREST_CENTER_SQL),
     "quarantine_point_feed": (feeds.quarantine_point_feed_job, feeds.QUARANTINE_POINT_FEED_SQL),
     "ingest_point_feed": (feeds.ingest_point_feed_job, feeds.INGEST_POINT_FEED_SQL),
     "read_points": (feeds.read_points_job, feeds.READ_POINTS_SQL),
