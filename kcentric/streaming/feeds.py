@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcentric.functions.distance import checked_coords, nearest_of
-from kcentric.operators.proximity import CenterList
+from kcentric.functions.distance import checked_coords
+from kcentric.operators.proximity import CenterList, assign_nearest
 from kcentric.sources.feeds import quarantine_invoice_feed, quarantine_point_feed
 from kcentric.streaming.sinks import read_batches, run_available, stream_source, write_batch
 
@@ -97,31 +97,34 @@ def stream_nearest_center(
     """
     out_path = os.path.join(work_dir, "assigned")
     bad_path = os.path.join(work_dir, "quarantine")
-    assigned = None
-    for name, cl in center_sets.items():
-        branch = nearest_of(checked_coords(F.col("coords"), cl.dim), cl.items, by="dist")
-        cond = F.col("dataset") == F.lit(name)
-        assigned = F.when(cond, branch) if assigned is None else assigned.when(cond, branch)
+    known = list(center_sets)
     missing = F.raise_error(F.concat(F.lit("no center set for dataset "), F.col("dataset")))
-    assigned = missing if assigned is None else assigned.otherwise(missing)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         checked = quarantine_point_feed(batch.drop("received_at")).join(
             batch.select("file_name", "line_no", "value"), ["file_name", "line_no"]
         )
-        good = checked.where(F.col("reason").isNull()).withColumn("_best", assigned)
-        write_batch(
-            good.select(
-                "file_name",
-                "line_no",
-                "dataset",
-                F.col("_best.idx").alias("center_idx"),
-                F.col("_best.d").alias("dist"),
-            ),
-            out_path,
-            batch_id,
-        )
+        good = checked.where(F.col("reason").isNull())
+        # One scoring pass per dataset, so each projection holds one center
+        # set; a valid line of any other dataset fails the batch.
+        parts = [
+            good.where(~F.col("dataset").isin(known)).select(
+                "file_name", "line_no", "dataset", missing.cast("int").alias("center_idx"),
+                F.lit(None).cast("double").alias("dist"),
+            )
+        ]
+        for name, cl in center_sets.items():
+            rows = good.where(F.col("dataset") == F.lit(name)).select(
+                "file_name", "line_no", "dataset", checked_coords(F.col("coords"), cl.dim).alias("coords")
+            )
+            parts.append(
+                assign_nearest(rows, cl).select("file_name", "line_no", "dataset", "center_idx", "dist")
+            )
+        assigned = parts[0]
+        for part in parts[1:]:
+            assigned = assigned.unionByName(part)
+        write_batch(assigned, out_path, batch_id)
         write_batch(
             checked.where(F.col("reason").isNotNull()).select(
                 "file_name", "line_no", "dataset", "reason", "value"
