@@ -10,13 +10,21 @@ stored under their own cell key; the exact distance test then drops the
 false candidates. Repeated coordinates are merged with their summed weight
 before the join, so the join grows with distinct coordinates, not rows.
 
+Pairs are formed against occupied cells first, not against their points.
+Each cell carries its total weight and the bounding box of its coordinates
+in every dimension. A cell whose box lies wholly inside a point's ball adds
+its whole weight at once, a cell whose box lies wholly outside is dropped,
+and only the remaining cells are opened up point by point. A dense cluster,
+however many rows it holds, therefore costs one pair per (point, cell)
+rather than one per pair of points, unless the ball's boundary cuts
+through it.
+
 With ``R = 0`` a ball holds exactly the points with identical coordinates,
 and the join is a plain equi-join on the coordinate list.
 
-The work is proportional to the number of candidate pairs. That is small
-when ``R`` is small against the spread of the data, but approaches all
-pairs when one ball covers most of the data. A cell that holds a large
-share of the rows is a skewed join key, which adaptive execution splits.
+The point-level work is proportional to the pairs whose cell the ball's
+boundary cuts. A cell that holds a large share of the rows is a skewed
+join key on that last join, which adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -75,30 +83,72 @@ def weight_within(
 
     offsets = list(itertools.product((-1, 0, 1), repeat=axes))
 
-    def neighbours(c):
-        own = cell(c)
+    def around(key):
         return F.explode(
-            F.array(*[F.array(*[own[i] + F.lit(o[i]) for i in range(axes)]) for o in offsets])
+            F.array(*[F.array(*[key[i] + F.lit(o[i]) for i in range(axes)]) for o in offsets])
         )
 
+    def neighbours(c):
+        return around(cell(c))
+
+    # One row per occupied cell: its total weight and the bounding box of its
+    # coordinates in every dimension.
+    tgt = merged.select("t_c", "t_w", F.array(*cell(F.col("t_c"))).alias("cell"))
+    boxes = tgt.groupBy("cell").agg(
+        F.sum("t_w").alias("c_w"),
+        F.array(*[F.min(F.col("t_c")[i]) for i in range(dim)]).alias("lo"),
+        F.array(*[F.max(F.col("t_c")[i]) for i in range(dim)]).alias("hi"),
+    )
     prb = probes.select(id_col, F.col("coords").alias("p_c"))
     if explode == "probes":
-        tgt = merged.select("t_c", "t_w", F.array(*cell(F.col("t_c"))).alias("cell"))
-        prb = prb.select(id_col, "p_c", neighbours(F.col("p_c")).alias("cell"))
+        pairs = prb.select(id_col, "p_c", neighbours(F.col("p_c")).alias("cell")).join(boxes, "cell")
     elif explode == "targets":
-        tgt = merged.select("t_c", "t_w", neighbours(F.col("t_c")).alias("cell"))
-        prb = prb.select(id_col, "p_c", F.array(*cell(F.col("p_c"))).alias("cell"))
+        key = [F.col("cell")[i] for i in range(axes)]
+        near = boxes.select(around(key).alias("near"), "cell", "c_w", "lo", "hi")
+        keyed = prb.select(id_col, "p_c", F.array(*cell(F.col("p_c"))).alias("near"))
+        pairs = keyed.join(near, "near").drop("near")
     else:
         raise ValueError("explode must be 'probes' or 'targets'")
-    joined = prb.join(tgt, "cell")
-    inside = F.sqrt(sq_dist_expr(F.col("p_c"), F.col("t_c"), dim)) <= F.lit(r)
+    far_sq, near_sq = _box_bounds(F.col("p_c"), F.col("lo"), F.col("hi"), dim)
+    bound = F.lit(r)
+    classified = pairs.select(
+        id_col,
+        "p_c",
+        "cell",
+        "c_w",
+        F.when(F.sqrt(far_sq) <= bound, F.lit("all"))
+        .when(F.sqrt(near_sq) > bound, F.lit("none"))
+        .otherwise(F.lit("some"))
+        .alias("_k"),
+    ).where(F.col("_k") != F.lit("none"))
+    whole = classified.where(F.col("_k") == F.lit("all")).select(id_col, F.col("c_w").alias("w"))
+    partial = classified.where(F.col("_k") == F.lit("some")).select(id_col, "p_c", "cell")
+    inside = F.sqrt(sq_dist_expr(F.col("p_c"), F.col("t_c"), dim)) <= bound
+    matched = partial.join(tgt, "cell").where(inside).select(id_col, F.col("t_w").alias("w"))
     return (
-        joined.where(inside)
+        whole.unionByName(matched)
         .groupBy(id_col)
-        .agg(F.sum("t_w").cast("long").alias("ball_weight"))
+        .agg(F.sum("w").cast("long").alias("ball_weight"))
     )
 
 
+def _box_bounds(p, lo, hi, dim: int):
+    """Squared largest and smallest distance from point ``p`` to the box
+    ``[lo, hi]``, with the same subtractions and summation order as the
+    point-to-point distance, so that rounding cannot flip either test."""
+    far = None
+    near = None
+    for i in range(dim):
+        a = p[i] - lo[i]
+        b = p[i] - hi[i]
+        f_term = F.greatest(a * a, b * b)
+        gap = F.greatest(lo[i] - p[i], b, F.lit(0.0))
+        n_term = gap * gap
+        far = f_term if far is None else far + f_term
+        near = n_term if near is None else near + n_term
+    return far, near
+
+
 def ball_weights(points: DataFrame, radius: float, weight_col: str = "weight") -> DataFrame:
     """``point_id, ball_weight`` for every point: the summed weight of the
     points within ``radius`` of it, itself and repeated coordinates included."""
