@@ -560,7 +560,9 @@ def approx_kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
         raise ValueError("z must be >= 0")
     spark = points.sparkSession
     dists = assign_nearest(points.select("point_id", "coords"), centers).select("dist")
-    n = dists.count()
+    # One distance per point, so the row count needs no distances: the
+    # count reads no columns.
+    n = points.count()
     if n <= z:
         raise ValueError(f"the objective needs more than z={z} points")
     if 0.001 * n < 1:
