@@ -379,34 +379,50 @@ def _cover_distributed(
     while True:
         select_r = (1 + 2 * alpha) * r
         cover_r = (3 + 4 * alpha) * r
-        ball = cut_lineage(
-            base.select("_order", "point_id")
-            .join(weight_within(base, base, select_r, dim), "point_id", "left")
-            .select("_order", "point_id", F.coalesce("ball_weight", F.lit(0)).alias("ball"))
+        # One row per point: whether it is still uncovered and the uncovered
+        # weight within the selection radius of it.
+        state = cut_lineage(
+            base.join(weight_within(base, base, select_r, dim), "point_id", "left").select(
+                "_order",
+                "point_id",
+                "coords",
+                "weight",
+                F.lit(True).alias("open"),
+                F.coalesce("ball_weight", F.lit(0)).alias("ball"),
+            )
         )
+        held: list[DataFrame] = []
         chosen: list[tuple[int, list[float]]] = []
-        left = float(total)
+        top, left = _scan(state)
         step = 0
         while len(chosen) < k and left > 0:
-            top = ball.orderBy(F.col("ball").desc(), F.col("_order").asc()).limit(1).collect()[0]
-            pid = top["point_id"]
-            c = base.where(F.col("point_id") == F.lit(pid)).select("coords").first()["coords"]
-            before = _uncovered(base, chosen, cover_r, boundary)
-            chosen.append((pid, list(c)))
+            pid, c = top
+            chosen.append((pid, c))
             d = F.sqrt(sq_dist_to_literal(F.col("coords"), c))
             near = d <= F.lit(cover_r) if boundary == INCLUSIVE else d < F.lit(cover_r)
-            newly = base.where(before & near)
-            probes = ball.select("point_id").join(base.select("point_id", "coords"), "point_id")
-            delta = weight_within(probes, newly, select_r, dim, explode="targets")
-            ball = ball.join(delta, "point_id", "left").select(
+            newly = state.where(F.col("open") & near).select("point_id", "coords", "weight")
+            delta = weight_within(
+                state.select("point_id", "coords"), newly, select_r, dim, explode="targets"
+            )
+            state = state.join(delta, "point_id", "left").select(
                 "_order",
                 "point_id",
+                "coords",
+                "weight",
+                (F.col("open") & ~near).alias("open"),
                 (F.col("ball") - F.coalesce("ball_weight", F.lit(0))).alias("ball"),
             )
             step += 1
-            ball = cut_lineage(ball) if step % 4 == 0 else ball.persist()
-            after = _uncovered(base, chosen, cover_r, boundary)
-            left = float(base.where(after).agg(F.coalesce(F.sum("weight"), F.lit(0))).collect()[0][0])
+            if step % 4 == 0:
+                state = cut_lineage(state)
+            else:
+                state = state.persist()
+            top, left = _scan(state)
+            for old in held:
+                old.unpersist()
+            held = [] if step % 4 == 0 else [state]
+        for old in held:
+            old.unpersist()
         if left <= z:
             return chosen, guesses
         if len(guesses) >= MAX_GUESSES:
@@ -428,15 +444,18 @@ def _cover_distributed(
         guesses.append(r)
 
 
-def _uncovered(base: DataFrame, chosen, cover_r: float, boundary: str) -> Column:
-    if not chosen:
-        return F.lit(True)
-    cov = None
-    for _, c in chosen:
-        d = F.sqrt(sq_dist_to_literal(F.col("coords"), c))
-        t = d <= F.lit(cover_r) if boundary == INCLUSIVE else d < F.lit(cover_r)
-        cov = t if cov is None else cov | t
-    return ~cov
+def _scan(state: DataFrame) -> tuple[tuple[int, list[float]], float]:
+    """One pass over the cover state: the point with the heaviest ball
+    (earliest in order on ties) and the uncovered weight left."""
+    row = state.agg(
+        F.max_by(
+            F.struct("point_id", "coords"),
+            F.struct(F.col("ball"), (-F.col("_order")).alias("_neg_order")),
+        ).alias("top"),
+        F.coalesce(F.sum(F.when(F.col("open"), F.col("weight"))), F.lit(0)).alias("left"),
+    ).first()
+    top = row["top"]
+    return (top["point_id"], list(top["coords"])), float(row["left"])
 
 
 def run_cover(

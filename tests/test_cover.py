@@ -83,3 +83,92 @@ def test_parameters_are_checked(spark):
         cv.weighted_kcenter_outliers(points, 1, -1)
     with pytest.raises(ValueError):
         cv.weighted_kcenter_outliers(points, 1, 1, boundary="open")
+
+
+def _plain_cover(pts, w, k, z, alpha, boundary):
+    """The greedy cover written out directly over all pairs, for comparison."""
+    import math
+
+    def dist(a, b):
+        acc = None
+        for u, v in zip(a, b):
+            t = (u - v) * (u - v)
+            acc = t if acc is None else acc + t
+        return math.sqrt(acc)
+
+    def first_radius(prefix):
+        if len(prefix) < 2:
+            return 0.0
+        return min(dist(prefix[i], prefix[j]) for i in range(len(prefix)) for j in range(i + 1, len(prefix))) / 2
+
+    m = k + z + 1
+    r = first_radius(pts[:m])
+    guesses = [r]
+    while True:
+        uncovered = [True] * len(pts)
+        centers = []
+        while len(centers) < k and sum(wi for wi, u in zip(w, uncovered) if u) > 0:
+            best, pick = -1.0, None
+            for i, p in enumerate(pts):
+                ball = sum(w[j] for j, q in enumerate(pts) if uncovered[j] and dist(p, q) <= (1 + 2 * alpha) * r)
+                if ball > best:
+                    best, pick = ball, i
+            centers.append(pick)
+            for j, q in enumerate(pts):
+                d = dist(pts[pick], q)
+                if d <= (3 + 4 * alpha) * r if boundary == "inclusive" else d < (3 + 4 * alpha) * r:
+                    uncovered[j] = False
+        if sum(wi for wi, u in zip(w, uncovered) if u) <= z:
+            return centers, guesses
+        if r == 0.0:
+            distinct = []
+            for p in pts:
+                if tuple(v + 0.0 for v in p) not in {tuple(v + 0.0 for v in d) for d in distinct}:
+                    distinct.append(p)
+                if len(distinct) == m:
+                    break
+            if len(distinct) < 2:
+                return [0], guesses
+            r = first_radius(distinct)
+        else:
+            r = 2 * r
+        guesses.append(r)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("alpha,boundary", [(0, "inclusive"), (2, "strict")])
+def test_greedy_cover_matches_plain_version(seed, alpha, boundary):
+    import random
+
+    rng = random.Random(seed)
+    centres = [(rng.uniform(-50, 50), rng.uniform(-50, 50)) for _ in range(4)]
+    pts = [
+        [round(cx + rng.gauss(0, 3), 1), round(cy + rng.gauss(0, 3), 1)]
+        for cx, cy in (rng.choice(centres) for _ in range(70))
+    ]
+    pts += [[200.0, 200.0], list(pts[5]), list(pts[5]), [-0.0, 0.0], [0.0, 0.0]]
+    w = [rng.choice([1, 1, 2, 3]) for _ in pts]
+    k, z = 4, 5
+    want_picks, want_guesses = _plain_cover(pts, w, k, z, alpha, boundary)
+    x = np.array(pts, dtype=float)
+    picks, guesses = cv.greedy_cover(x, np.array(w, dtype=float), k, z, alpha, boundary)
+    assert guesses == want_guesses
+    assert picks == want_picks
+
+
+def test_distributed_cover_matches_plain_version(spark):
+    import random
+
+    rng = random.Random(11)
+    pts = [[round(rng.uniform(0, 30), 1), round(rng.uniform(0, 30), 1)] for _ in range(60)]
+    pts += [list(pts[3]), [100.0, 100.0]]
+    w = [rng.choice([1, 2]) for _ in pts]
+    want_picks, want_guesses = _plain_cover(pts, w, 3, 4, 0, "inclusive")
+    frame = spark.createDataFrame(
+        [(i, p, wi) for i, (p, wi) in enumerate(zip(pts, w))],
+        "point_id bigint, coords array<double>, weight bigint",
+    )
+    result = cv.weighted_kcenter_outliers(frame, 3, 4, weight="weight", force_distributed=True)
+    got = [r["point_id"] for r in result.centers.orderBy("center_idx").collect()]
+    assert result.guesses == want_guesses
+    assert got == want_picks
