@@ -304,11 +304,24 @@ def farthest_points(points: DataFrame, centers, z: int) -> DataFrame:
     )
 
 
-def kth_largest_distance(assigned: DataFrame, z: int) -> DataFrame:
+# Accuracy of the quantile sketches (rank error about n / accuracy).
+QUANTILE_ACCURACY = 10000
+
+# Largest rank taken by one sorted top-k task; beyond it the rank is found
+# by narrowing a value range with quantile sketches and exact counts.
+ONE_TASK_TOP = 200_000
+
+
+def kth_largest_distance(assigned: DataFrame, z: int, one_task_top: int = ONE_TASK_TOP) -> DataFrame:
     """One row ``objective``: the ``(z+1)``-th largest ``dist`` of ``assigned``.
 
-    Fails the query when there are ``z`` or fewer rows.
+    Fails the query when there are ``z`` or fewer rows. Up to
+    ``one_task_top`` the rows come from a per-partition top-``(z+1)`` and one
+    merge; for larger budgets see :func:`kth_largest_value`.
     """
+    if z + 1 > one_task_top:
+        value = kth_largest_value(assigned.select("dist"), z + 1, one_task_top)
+        return assigned.sparkSession.createDataFrame([(float(value),)], "objective double")
     top = assigned.select("dist").orderBy(F.col("dist").desc()).limit(z + 1)
     agg = top.agg(F.count(F.lit(1)).alias("_n"), F.min("dist").alias("_m"))
     return agg.select(
@@ -318,6 +331,58 @@ def kth_largest_distance(assigned: DataFrame, z: int) -> DataFrame:
     )
 
 
+def kth_largest_value(dists: DataFrame, rank: int, one_task_top: int = ONE_TASK_TOP) -> float:
+    """The ``rank``-th largest value of column ``dist`` (1-based, ties
+    counted separately), exactly, without gathering ``rank`` rows anywhere.
+
+    A value range known to hold the answer is narrowed round by round: a
+    quantile sketch over the rows still in range proposes a tighter range
+    around the wanted position, and exact counts confirm it (or the margin
+    widens and the round is retried). Each round shrinks the range by about
+    the sketch's accuracy, so a few passes reach ``one_task_top`` rows, which
+    one sorted top-k finishes. Only counts and bounds reach the driver.
+    """
+    d = dists.select(F.col("dist").cast("double").alias("dist")).persist()
+    try:
+        n = d.count()
+        if rank < 1 or n < rank:
+            raise ValueError(f"needs at least {rank} rows, found {n}")
+        lo, hi = None, None
+        inside, need = n, rank
+        margin = 2.0 / QUANTILE_ACCURACY
+        while inside > one_task_top:
+            rows = _within(d, lo, hi)
+            centre = 1.0 - need / inside
+            probs = [max(0.0, centre - margin), min(1.0, centre + margin)]
+            q = rows.agg(
+                F.percentile_approx("dist", F.array(*[F.lit(p) for p in probs]), QUANTILE_ACCURACY)
+            ).first()[0]
+            new_lo, new_hi = float(q[0]), float(q[1])
+            c = rows.agg(
+                F.count(F.when(F.col("dist") > F.lit(new_hi), 1)).alias("above"),
+                F.count(F.when(F.col("dist").between(new_lo, new_hi), 1)).alias("inside"),
+            ).first()
+            if not (c["above"] < need <= c["above"] + c["inside"]):
+                margin *= 2.0
+                continue
+            if new_lo == new_hi:
+                return new_lo
+            if c["inside"] >= inside:
+                break
+            lo, hi, need, inside = new_lo, new_hi, need - c["above"], c["inside"]
+            margin = 2.0 / QUANTILE_ACCURACY
+        top = _within(d, lo, hi).orderBy(F.col("dist").desc()).limit(need)
+        return float(top.agg(F.min("dist")).first()[0])
+    finally:
+        d.unpersist()
+
+
+def _within(d: DataFrame, lo: float | None, hi: float | None) -> DataFrame:
+    if lo is None:
+        return d
+    return d.where(F.col("dist").between(lo, hi))
+
+
 def kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
     """The k-center-with-outliers objective: the ``(z+1)``-th largest
     point-to-nearest-center distance. Weights are ignored; ``z`` counts rows."""
@@ -533,7 +598,6 @@ def point_dimension_profile(point_table: DataFrame) -> DataFrame:
 
 # Quantile sketches keep ranks within 1/QUANTILE_ACCURACY of the row count,
 # ten times tighter than the 0.001 the estimated queries promise.
-QUANTILE_ACCURACY = 10000
 
 
 def approx_distance_quantiles(

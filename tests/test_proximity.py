@@ -135,3 +135,21 @@ def test_approx_quantiles_within_promised_rank(spark):
     desc = exact[::-1]
     ranks = [i + 1 for i, v in enumerate(desc) if v == approx]
     assert min(abs(r - (z + 1)) for r in ranks) <= 0.001 * n
+
+
+@pytest.mark.parametrize("rank", [1, 7, 500, 1999, 2400])
+def test_kth_largest_value_by_narrowing(spark, rank):
+    rng = random.Random(rank)
+    values = [round(rng.expovariate(1.0), 2) for _ in range(2000)] + [0.5] * 300 + [9.0] * 100
+    df = spark.createDataFrame([(v,) for v in values], "dist double").repartition(5)
+    want = sorted(values, reverse=True)[rank - 1]
+    assert px.kth_largest_value(df, rank, one_task_top=30) == want
+
+
+def test_kth_largest_distance_large_budget_path(spark):
+    values = [float(i % 97) for i in range(1500)]
+    df = spark.createDataFrame([(v,) for v in values], "dist double")
+    got = px.kth_largest_distance(df, 1200, one_task_top=40).collect()[0]["objective"]
+    assert got == sorted(values, reverse=True)[1200]
+    with pytest.raises(ValueError):
+        px.kth_largest_value(df, 1501, one_task_top=40)
