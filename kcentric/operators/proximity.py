@@ -409,13 +409,17 @@ def objective_by_outlier_budget(points: DataFrame, centers, max_z: int) -> DataF
     )
 
 
-def weighted_kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
+def weighted_kcenter_objective(
+    points: DataFrame, centers, z: int, one_task_top: int = ONE_TASK_TOP
+) -> DataFrame:
     """Smallest nearest-center distance ``v`` such that the points farther than
     ``v`` weigh at most ``z`` in total.
 
     With whole, non-negative weights, any answer other than the smallest
     distance lies among the ``z+1`` farthest points of positive weight, so
-    one top-``(z+1)`` pass and one global aggregate are enough.
+    for ordinary budgets one top-``(z+1)`` pass and one global aggregate are
+    enough. Larger budgets narrow a value range instead (see
+    :func:`weighted_threshold`).
     """
     if z is None or z < 0:
         raise ValueError("z must be >= 0")
@@ -428,28 +432,77 @@ def weighted_kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
     ).collect()[0]
     if totals["min_dist"] is None:
         raise ValueError("the point set is empty")
+    positive = assigned.where(F.col("weight") > 0).select("dist", "weight")
     if totals["total"] <= z:
         value = float(totals["min_dist"])
+    elif z + 1 <= one_task_top:
+        top = positive.orderBy(F.col("dist").desc()).limit(z + 1).collect()
+        value = _walk_down(top, 0, z)
     else:
-        top = (
-            assigned.where(F.col("weight") > 0)
-            .select("dist", "weight")
-            .orderBy(F.col("dist").desc())
-            .limit(z + 1)
-            .collect()
-        )
-        by_value: dict[float, int] = {}
-        for r in top:
-            by_value[r["dist"]] = by_value.get(r["dist"], 0) + int(r["weight"])
-        above = 0
-        value = None
-        for d in sorted(by_value, reverse=True):
-            if above <= z:
-                value = d
-            above += by_value[d]
+        value = weighted_threshold(positive, z, one_task_top)
     return spark.createDataFrame([(float(value),)], "objective double")
 
 
+def _walk_down(rows, above: int, z: int) -> float:
+    """Over ``(dist, weight)`` rows, with ``above`` weight lying beyond all of
+    them: the smallest ``dist`` with at most ``z`` weight strictly beyond it."""
+    by_value: dict[float, int] = {}
+    for r in rows:
+        by_value[r["dist"]] = by_value.get(r["dist"], 0) + int(r["weight"])
+    value = None
+    for d in sorted(by_value, reverse=True):
+        if above <= z:
+            value = d
+        above += by_value[d]
+    return value
+
+
+def weighted_threshold(rows: DataFrame, z: int, one_task_top: int = ONE_TASK_TOP) -> float:
+    """The smallest ``dist`` of ``rows`` (``dist, weight``, weights whole and
+    positive, total above ``z``) with at most ``z`` weight strictly beyond it.
+
+    As in :func:`kth_largest_value`, a sketch proposes a value range, exact
+    weight sums confirm that the answer lies in it, and the range narrows
+    until at most ``one_task_top`` rows remain; those are sorted in one task.
+    """
+    d = rows.select(F.col("dist").cast("double").alias("dist"), "weight").persist()
+    try:
+        stats = d.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
+        lo, hi = None, None
+        above, inside, inside_w = 0, stats["n"], int(stats["w"] or 0)
+        if inside_w <= z:
+            raise ValueError("the total weight must exceed z")
+        margin = 2.0 / QUANTILE_ACCURACY
+        while inside > one_task_top and margin < 1.0:
+            part = _within(d, lo, hi)
+            centre = min(1.0, max(0.0, 1.0 - (z - above) / inside_w))
+            probs = [max(0.0, centre - margin), min(1.0, centre + margin)]
+            q = part.agg(
+                F.percentile_approx("dist", F.array(*[F.lit(p) for p in probs]), QUANTILE_ACCURACY)
+            ).first()[0]
+            new_lo, new_hi = float(q[0]), float(q[1])
+            c = part.agg(
+                F.coalesce(F.sum(F.when(F.col("dist") > F.lit(new_hi), F.col("weight"))), F.lit(0)).alias("a"),
+                F.coalesce(
+                    F.sum(F.when(F.col("dist").between(new_lo, new_hi), F.col("weight"))), F.lit(0)
+                ).alias("b"),
+                F.count(F.when(F.col("dist").between(new_lo, new_hi), 1)).alias("cnt"),
+            ).first()
+            beyond = above + int(c["a"])
+            if not (beyond <= z < beyond + int(c["b"])):
+                margin *= 2.0
+                continue
+            if new_lo == new_hi:
+                return new_lo
+            if c["cnt"] >= inside:
+                break
+            lo, hi, above, inside, inside_w = new_lo, new_hi, beyond, c["cnt"], int(c["b"])
+            margin = 2.0 / QUANTILE_ACCURACY
+        return _walk_down(_within(d, lo, hi).collect(), above, z)
+    finally:
+        d.unpersist()
+
+
 def coverage_test(coords, cl: CenterList, radius: float, boundary: str) -> Column:
     """True when some center lies within ``radius`` (``<=``, or ``<`` if strict)."""
     if boundary not in (INCLUSIVE, STRICT):

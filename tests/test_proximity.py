@@ -153,3 +153,16 @@ def test_kth_largest_distance_large_budget_path(spark):
     assert got == sorted(values, reverse=True)[1200]
     with pytest.raises(ValueError):
         px.kth_largest_value(df, 1501, one_task_top=40)
+
+
+@pytest.mark.parametrize("z", [0, 40, 900, 2999])
+def test_weighted_threshold_by_narrowing(spark, z):
+    rng = random.Random(z)
+    rows = [(round(rng.uniform(0, 20), 1), rng.choice([1, 1, 2, 5])) for _ in range(1500)]
+    rows += [(3.0, 1)] * 200
+    df = spark.createDataFrame(rows, "dist double, weight bigint").repartition(4)
+    by_value = {}
+    for d, w in rows:
+        by_value[d] = by_value.get(d, 0) + w
+    want = min(v for v in by_value if sum(w for u, w in by_value.items() if u > v) <= z)
+    assert px.weighted_threshold(df, z, one_task_top=25) == want
