@@ -166,6 +166,12 @@ def test_stream_kcenter_outliers_bounded_and_whole(spark, scratch_dir):
         result = sk.stream_kcenter_outliers(spark, source + "/*", work, "grid2d", 3, 3, 2, merge_factor=1)
     assert result.timings["points_seen"] == 3 * 41
     assert result.coreset_rows <= 2 * (3 + 3 + 1)
+    # a restart with nothing new changes nothing
+    again = sk.stream_kcenter_outliers(spark, source + "/*", work, "grid2d", 3, 3, 2, merge_factor=1)
+    assert again.timings["points_seen"] == 3 * 41
+    assert sorted(r["point_id"] for r in again.centers.collect()) == sorted(
+        r["point_id"] for r in result.centers.collect()
+    )
     got = sorted(tuple(round(c) for c in r["coords"]) for r in result.centers.collect())
     assert [(round(x / 100) * 100, round(y / 100) * 100) for x, y in got] == sorted(
         (int(x), int(y)) for x, y in corners
