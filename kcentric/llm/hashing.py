@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20  # text handled at once; one longer text is a block of its own
+BLOCK_BYTES = 1 << 20  # text handled at once; one longer text is a block of its own
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: dict[str, np.ndarray] = {}
 

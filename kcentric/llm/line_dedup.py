@@ -24,9 +24,8 @@ RARITY_BUCKETS = 1 << 14  # words are counted by hash; the order only has to be
 
 
 def _words(line: Column) -> Column:
-    """Distinct hashed words of a line, A-Z in lower case."""
-    lower = F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), "")
+    """Distinct hashed words of a line, in lower case."""
+    words = F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -55,7 +54,7 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     ``lines`` has ``place`` (a struct that orders lines) and ``line``.
     """
-    sets = lines.select("place", "line", F.array_sort(_words(F.col("line"))).alias("words"))
+    sets = lines.select("place", "line", F.sort_array(_words(F.col("line"))).alias("words"))
     sets = sets.where(F.size("words") >= LEAST_WORDS)
     key = F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b"), F.size("words").alias("n"))
     sets = sets.withColumn("key", key)
@@ -66,7 +65,7 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     counts = _rarity(sets)
     rank = lambda w: F.struct(F.get(counts, F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")).alias("n"), w.alias("word"))
     n = F.size("words")
-    prefix = F.slice(F.array_sort(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
+    prefix = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
     tokens = sets.select("key", "place", n.alias("n"), F.posexplode(prefix).alias("at", "token"))
     tokens = tokens.groupBy(F.col("token.word").alias("word"), "key", "n", "at").agg(F.min("place").alias("place"))
     a, b = tokens.alias("a"), tokens.alias("b")

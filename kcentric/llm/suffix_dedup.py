@@ -42,7 +42,7 @@ GRAM = 24  # bytes of an anchor
 PLACE_BITS = 23  # for a position in a part of text; longer texts are cut into parts
 LARGEST_BITMAP = 29  # bits of each bitmap, as a power of two
 HOT_SEGMENTS = 1000  # differing segments of an anchor that are compared in one task
-SUFFIX_BYTES = 2 << 20  # text in one suffix array, but for the last anchor in it
+SUFFIX_BYTES = 1 << 20  # text in one suffix array, but for the last anchor in it
 
 
 def find_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -240,8 +240,14 @@ def equal_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
     inside, interval = np.arange(n), np.zeros(n, dtype=np.int64)  # all suffixes share the empty prefix
     for _ in range(length):
         to = before[inside]
-        by_place = np.argsort(to, kind="stable")
-        to, source = to[by_place], interval[by_place]
+        if 8 * len(to) > n:  # sorted by writing each to its place
+            owner = np.full(n, -1)
+            owner[to] = interval
+            to = np.flatnonzero(owner >= 0)
+            source = owner[to]
+        else:
+            by_place = np.argsort(to)
+            to, source = to[by_place], interval[by_place]
         ends = np.ones(len(to), dtype=bool)  # last suffix of an interval extended by one byte
         ends[:-1] = (to[1:] != to[:-1] + 1) | (source[1:] != source[:-1]) | (symbol[to[1:]] != symbol[to[:-1]])
         number = np.cumsum(ends) - ends
