@@ -24,6 +24,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -269,7 +270,7 @@ def encode_documents(
 
 def _text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Rows of ``batch`` in slices of a bounded amount of text (one row at least)."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(1)), 0)
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0)
     ends = np.cumsum(sizes.to_numpy(zero_copy_only=False).astype(np.int64))
     start, done = 0, 0
     while start < batch.num_rows:
