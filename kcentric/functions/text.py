@@ -3,7 +3,8 @@
 Integers are an optional sign followed by decimal digits and must fit in 64
 bits. Decimal numbers are an optional sign, digits, an optional fraction and
 an optional exponent; ``nan``, ``inf``, ``Infinity`` and ``1_000`` are not
-numbers here, and a value that overflows to infinity is rejected as well.
+numbers here, and a value that overflows to infinity is rejected as well. The
+patterns end at the very end of the text, so a trailing line break is refused.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional sign, then decimal digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal field: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_integer_text(field: Column) -> Column:
