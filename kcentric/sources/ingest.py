@@ -2,22 +2,22 @@
 
 A target folder holds two Parquet tables:
 
-``lines/``  every processed feed line, partitioned by ``kind``: ``valid``
-            lines with their parsed columns, ``bad`` lines with their
-            reason and raw text (the quarantine);
-``files/``  the processed files, one row per file and run.
-
-A run loads the files that are in neither table, in chunks of whole files.
-Each chunk is one append job that writes its valid and bad lines together,
-so a file's lines are committed all at once or not at all; the file log is
-appended afterwards. Because a run skips files found in either table, a stop
-at any point and a rerun neither lose nor repeat a line, and presenting the
-same file again adds nothing.
+``lines/``  processed feed lines, partitioned by ``chunk`` and ``kind``:
+            ``valid`` lines with their parsed columns, ``bad`` lines with
+            their reason and raw text (the quarantine);
+``files/``  the log: one row per finished file, with the chunk that holds it.
+
+A run loads the files that the log does not name, in chunks of whole files.
+Each chunk is written under a new name, and then logged in a single file. Only
+logged chunks are ever read. What a run leaves behind when it stops during a
+write is under a name that the log never mentions, so a rerun loads those
+files again, whole, and neither loses nor repeats a line.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,22 +33,23 @@ FILES_PER_CHUNK = 500
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing was written yet, or a first write did not finish
+
+
+def _log(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    return _read_or_none(spark, os.path.join(target_dir, "files"))
 
 
-def _done_files(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    parts = []
-    for sub in ("files", "lines"):
-        df = _read_or_none(spark, os.path.join(target_dir, sub))
-        if df is not None:
-            parts.append(df.select("file_name"))
-    if not parts:
+def _finished_lines(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """Lines of logged chunks; None before the first chunk is finished."""
+    log = _log(spark, target_dir)
+    if log is None:
         return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    lines = spark.read.parquet(os.path.join(target_dir, "lines"))
+    return lines.join(log.select("chunk").distinct(), "chunk", "left_semi")
 
 
 def pending_files(spark: SparkSession, feed: DataFrame, target_dir: str) -> list[tuple[str, object]]:
@@ -57,9 +58,9 @@ def pending_files(spark: SparkSession, feed: DataFrame, target_dir: str) -> list
     One row per file reaches the driver.
     """
     files = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    done = _done_files(spark, target_dir)
+    done = _log(spark, target_dir)
     if done is not None:
-        files = files.join(done, "file_name", "left_anti")
+        files = files.join(done.select("file_name"), "file_name", "left_anti")
     rows = files.orderBy("received_at", "file_name").collect()
     return [(r["file_name"], r["received_at"]) for r in rows]
 
@@ -79,11 +80,13 @@ def _invoice_rows(chunk: DataFrame) -> DataFrame:
     )
 
 
-def _append(df: DataFrame, target_dir: str, files: list[tuple[str, object]], run: str) -> None:
-    spark = df.sparkSession
-    df.write.mode("append").partitionBy("kind").parquet(os.path.join(target_dir, "lines"))
+def _append(df: DataFrame, target_dir: str, files: list[tuple[str, object]]) -> None:
+    """Write the lines of a chunk, then log its files; the log makes them count."""
+    spark, chunk = df.sparkSession, f"c{uuid.uuid4().hex}"
+    lines = df.withColumn("chunk", F.lit(chunk)).write.mode("append").partitionBy("chunk", "kind")
+    lines.parquet(os.path.join(target_dir, "lines"))
     log = spark.createDataFrame(
-        [(f, t, run) for f, t in files], "file_name string, received_at timestamp, run string"
+        [(f, t, chunk) for f, t in files], "file_name string, received_at timestamp, chunk string"
     )
     log.coalesce(1).write.mode("append").parquet(os.path.join(target_dir, "files"))
 
@@ -98,12 +101,12 @@ def ingest_invoice_feed(
         chunk_list = todo[start : start + chunk_files]
         names = [f for f, _ in chunk_list]
         chunk = feed.where(F.col("file_name").isin(names)).dropDuplicates(["file_name", "line_no"])
-        _append(_invoice_rows(chunk), target_dir, chunk_list, f"chunk-{start}")
+        _append(_invoice_rows(chunk), target_dir, chunk_list)
     return loaded_invoice_lines(spark, target_dir)
 
 
 def loaded_invoice_lines(spark: SparkSession, target_dir: str) -> DataFrame:
-    lines = _read_or_none(spark, os.path.join(target_dir, "lines"))
+    lines = _finished_lines(spark, target_dir)
     cols = ["file_name", "line_no", "received_at", *TRANSACTION_FIELDS]
     if lines is None:
         return spark.createDataFrame(
@@ -117,7 +120,9 @@ def loaded_invoice_lines(spark: SparkSession, target_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, target_dir: str) -> DataFrame:
     """Bad lines with ``reason`` and raw ``value``."""
-    lines = spark.read.parquet(os.path.join(target_dir, "lines"))
+    lines = _finished_lines(spark, target_dir)
+    if lines is None:
+        raise FileNotFoundError(f"nothing has been loaded into {target_dir}")
     return lines.where(F.col("kind") == F.lit("bad")).select(
         "file_name", "line_no", "received_at", "reason", "value"
     )
@@ -201,7 +206,7 @@ def ingest_point_feed(
     for start in range(0, len(todo), chunk_files):
         chunk_list = todo[start : start + chunk_files]
         names = [f for f, _ in chunk_list]
-        stored = _read_or_none(spark, os.path.join(target_dir, "lines"))
+        stored = _finished_lines(spark, target_dir)
         start_ids: dict[str, int] = {}
         if stored is not None:
             for r in (
@@ -212,12 +217,12 @@ def ingest_point_feed(
             ):
                 start_ids[r["dataset"]] = int(r["m"]) + 1
         chunk = first_arrivals(feed.where(F.col("file_name").isin(names)))
-        _append(_point_rows(chunk, start_ids), target_dir, chunk_list, f"chunk-{start}")
+        _append(_point_rows(chunk, start_ids), target_dir, chunk_list)
     return loaded_points(spark, target_dir)
 
 
 def loaded_points(spark: SparkSession, target_dir: str) -> DataFrame:
-    lines = _read_or_none(spark, os.path.join(target_dir, "lines"))
+    lines = _finished_lines(spark, target_dir)
     if lines is None:
         return spark.createDataFrame(
             [],

@@ -188,3 +188,22 @@ def test_ingest_point_feed_numbers_by_line_arrival(spark, scratch_dir):
     out = ingest.ingest_point_feed(spark, feed, os.path.join(scratch_dir, "p")).collect()
     got = sorted((r["point_id"], r["file_name"], r["line_no"]) for r in out)
     assert got == [(0, "drop/grid2d/a.txt", 1), (1, "drop/grid2d/b.txt", 1), (2, "drop/grid2d/a.txt", 2)]
+
+
+@pytest.mark.parametrize("kind", ["invoice", "point"])
+def test_ingest_survives_a_stop_during_a_write(spark, scratch_dir, kind):
+    """Lines written before a stop, but never logged, are loaded again, once."""
+    if kind == "invoice":
+        load, rows = ingest.ingest_invoice_feed, ingest._invoice_rows
+        files = [("inbox/a.csv", SMALL[:5]), ("inbox/b.csv", SMALL[5:])]
+    else:
+        load, rows = ingest.ingest_point_feed, lambda chunk: ingest._point_rows(chunk, {})
+        files = [("drop/grid2d/a.txt", ["1,1", "2,2", "3,3"]), ("drop/grid2d/b.txt", ["4,4", "5,5"])]
+    want = sorted((name, i + 1) for name, values in files for i in range(len(values)))
+    target = os.path.join(scratch_dir, "stopped")
+    for part, seen in ((files[0][0], files[:1]), (files[1][0], files)):
+        begun = rows(_feed(spark, files).where((F.col("file_name") == part) & (F.col("line_no") <= 2)))
+        begun = begun.withColumn("chunk", F.lit("stopped-" + os.path.basename(part)))
+        begun.write.mode("append").partitionBy("chunk", "kind").parquet(os.path.join(target, "lines"))
+        out = load(spark, _feed(spark, seen), target).collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in out) == want
