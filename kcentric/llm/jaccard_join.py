@@ -10,8 +10,9 @@ sizes, and a set close above a band also joins that band. (Arasu, Ganti and
 Kaushik, 2006.)
 
 With SPARE partitions more than needed, that many more must agree, and every
-set can leave out as many signatures: those over the fewest shingles. Sets are
-then never brought together by partitions they both have next to nothing in.
+set can leave out as many signatures: the least telling ones, over few shingles
+or over those found all through the corpus. Sets are then not brought together
+by partitions that are near empty or hold only a passage everyone quotes.
 
 Sets sharing signatures form families. Families are compared exactly, in
 blocks of bounded size, so a large group of near copies is spread over tasks.
@@ -34,6 +35,7 @@ from kcentric.session import cut_lineage
 from kcentric.sources.tables import read_table
 
 SPARE = 0.3  # partitions beyond the least number, as a share of it
+RARITY_BUCKETS = 1 << 18  # shingles are counted by hash, so the counts have a fixed size
 BAND = 1.6  # largest over smallest set size of a band
 BLOCK_DOCS = 1024  # documents of one family that are compared with as many others in a task
 BLOCK_SHINGLES = 1 << 21
@@ -57,11 +59,19 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+
+
 class SizeBands:
-    """Partitions of the shingle domain for each band of set sizes at one threshold."""
+    """Partitions of the shingle domain for each band of set sizes at one threshold.
 
-    def __init__(self, percent: int) -> None:
+    ``weights`` says how telling the shingles of each hash bucket are.
+    """
+
+    def __init__(self, percent: int, weights: np.ndarray) -> None:
         self.percent = percent
+        self.weights = weights
         self.tops = [max(1, percent // (100 - percent))]  # smaller sets match only when equal
 
     def _top(self, band: int) -> int:
@@ -84,6 +94,7 @@ class SizeBands:
         while self._top(band) < size:
             band += 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles), dtype=np.uint64)])
+        telling = np.concatenate([[0], np.cumsum(self.weights[_bucket(shingles)], dtype=np.int64)])
         found = []
         for b in (band, band - 1):
             if b < 0 or (b < band and self.percent * size > 100 * self._top(b)):
@@ -93,7 +104,7 @@ class SizeBands:
             parts = most + 1 + spare
             edges = (np.arange(1, parts) * ((1 << 64) / parts)).astype(np.uint64)
             edges = np.concatenate([[0], np.searchsorted(shingles, edges), [size]])
-            held = np.diff(edges)
+            held = telling[edges[1:]] - telling[edges[:-1]]
             number = np.arange(parts, dtype=np.uint64) + np.uint64(b << 32)
             content = mix(sums[edges[1:]] - sums[edges[:-1]] + mix(number))
             found.append(content[np.argsort(held, kind="stable")[spare:]])
@@ -114,11 +125,30 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(digest, "doc_id long, n_shingles long, set_a long, set_b long")
 
 
+def shingle_weights(docs: DataFrame, width: int) -> np.ndarray:
+    """How telling the shingles of each hash bucket are, from 1000 down to 1 for
+    those in the most documents. Counts every document; the result has a fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RARITY_BUCKETS, np.int64)
+        for batch in batches:
+            for shingles in shingle_sets(batch.column(1), width):
+                np.add.at(total, _bucket(shingles), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
+
+    counted = docs.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    total = np.ones(RARITY_BUCKETS, np.int64)
+    total[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    return np.clip(1000 * total.mean() / total, 1, 1000).astype(np.int16)
+
+
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, signature`` rows."""
+    weights = shingle_weights(docs, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = SizeBands(percent)
+        bands = SizeBands(percent, weights)
         for batch in batches:
             found = [bands.signatures(s) for s in shingle_sets(batch.column(1), width)]
             if found:
