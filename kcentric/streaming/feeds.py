@@ -2,11 +2,11 @@
 
 Feed lines arrive as Parquet files of ``file_name, line_no, value,
 received_at``. A line delivered twice (same file and line number, possibly
-at a different time) is kept once by ``dropDuplicatesWithinWatermark``:
-each key's state lives for ``REPEAT_WINDOW`` after its arrival and is then
-dropped, so the state stays bounded however long the feed runs. Each micro-batch writes its good and
-bad lines into batch-keyed tables (see :mod:`kcentric.streaming.sinks`), so
-with the query checkpoint every line is written exactly once.
+at a different time) is kept once, however far apart the deliveries are: the
+keys of all lines seen are stored in a table, of which a micro-batch reads the
+partitions its own files fall in. Each micro-batch writes its good and bad
+lines into batch-keyed tables (see :mod:`kcentric.streaming.sinks`), so with
+the query checkpoint every line is written exactly once.
 """
 
 from __future__ import annotations
@@ -19,24 +19,22 @@ from pyspark.sql import functions as F
 from kcentric.functions.distance import checked_coords
 from kcentric.operators.proximity import CenterList, assign_nearest
 from kcentric.sources.feeds import quarantine_invoice_feed, quarantine_point_feed
-from kcentric.streaming.sinks import read_batches, run_available, stream_source, write_batch
+from kcentric.streaming.sinks import first_seen, read_batches, run_available, stream_source, write_batch
 
 FEED_SCHEMA = "file_name string, line_no bigint, value string, received_at timestamp"
 
-# How long a repeated delivery of a line is still recognised after its file
-# arrived.
-REPEAT_WINDOW = "7 days"
-
 
 def feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Feed lines as delivered, repeats included; see :func:`new_lines`."""
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return (
-        reader.parquet(stream_source(source))
-        .withWatermark("received_at", REPEAT_WINDOW)
-        .dropDuplicatesWithinWatermark(["file_name", "line_no"])
-    )
+    return reader.parquet(stream_source(source))
+
+
+def new_lines(batch: DataFrame, work_dir: str, batch_id: int) -> DataFrame:
+    """The lines of ``batch`` that were not delivered before, each once (persisted)."""
+    return first_seen(batch, ["file_name", "line_no"], os.path.join(work_dir, "seen"), batch_id)
 
 
 INVOICE_QUARANTINE_SCHEMA = (
@@ -54,7 +52,7 @@ def stream_quarantine_feed(spark: SparkSession, source: str, work_dir: str) -> D
     bad_path = os.path.join(work_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = new_lines(batch, work_dir, batch_id)
         checked = quarantine_invoice_feed(batch.drop("received_at")).join(
             batch.select("file_name", "line_no", "received_at", "value"), ["file_name", "line_no"]
         )
@@ -101,7 +99,7 @@ def stream_nearest_center(
     missing = F.raise_error(F.concat(F.lit("no center set for dataset "), F.col("dataset")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = new_lines(batch, work_dir, batch_id)
         checked = quarantine_point_feed(batch.drop("received_at")).join(
             batch.select("file_name", "line_no", "value"), ["file_name", "line_no"]
         )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from kcentric.operators.coreset import weighted_coreset
 from kcentric.operators.cover import KCenterResult, weighted_kcenter_outliers
 from kcentric.sources.feeds import quarantine_point_feed
-from kcentric.streaming.feeds import feed_stream
+from kcentric.streaming.feeds import feed_stream, new_lines
 from kcentric.streaming.sinks import read_batches, run_available, write_batch
 
 # The stored coreset is reduced once it holds more than this many times
@@ -60,6 +60,7 @@ def stream_kcenter_outliers(
     path = os.path.join(work_dir, "coreset")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = new_lines(batch, work_dir, batch_id)
         parsed = quarantine_point_feed(batch.drop("received_at")).where(
             F.col("reason").isNull() & (F.col("dataset") == F.lit(dataset))
         )
@@ -78,6 +79,7 @@ def stream_kcenter_outliers(
             )
         write_batch(out, path, batch_id)
         merged.unpersist()
+        batch.unpersist()
 
     run_available(feed_stream(spark, source).writeStream.foreachBatch(handle), os.path.join(work_dir, "checkpoint"))
     current = _latest(read_batches(spark, path, CORESET_SCHEMA)).persist()

@@ -11,9 +11,8 @@ counted twice.
 
 For the daily variant, a line is late when it arrives more than the
 allowed lateness after the end of its invoice day (midnight UTC). Late lines
-go to a side table; the others are deduplicated on (day, product,
-customer) under a watermark on the day, so the state for a day is dropped
-once its lateness allowance has passed.
+go to a side table. Of the others, each batch stores the (day, product,
+customer) triples that no earlier batch had, so days may arrive in any order.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kcentric.operators.popularity import popularity_order
-from kcentric.streaming.sinks import read_batches, run_available, stream_source, write_batch
+from kcentric.streaming.sinks import first_seen, read_batches, run_available, stream_source, write_batch
 
 INVOICE_SCHEMA = (
     "transaction_id string, product_id string, description string, quantity bigint, "
@@ -113,10 +112,8 @@ def stream_daily_popularity(
     """Distinct customers per product per invoice day, late lines set aside.
 
     A line is late when it arrives after the end of its invoice day plus
-    ``lateness_hours``. The dedup state of a day is kept until the latest
-    invoice day seen is that allowance past it; since a line never arrives
-    before its own invoice time, any line older than that is late anyway,
-    so closing the day loses nothing.
+    ``lateness_hours``. Every other line counts, whichever days were processed
+    before it.
     """
     stream = invoice_stream(spark, source)
     day = F.substring("invoice_date", 1, 10)
@@ -137,16 +134,12 @@ def stream_daily_popularity(
         late_rows.writeStream.foreachBatch(handle_late), os.path.join(work_dir, "checkpoint-late")
     )
 
-    delay = f"{int(allowance_us // 1_000_000)} seconds"
-    triples = (
-        tagged.where(~F.col("late") & (F.col("quantity") > 0) & F.col("customer_id").isNotNull())
-        .select("day_start", "day", "product_id", "customer_id")
-        .withWatermark("day_start", delay)
-        .dropDuplicates(["day_start", "day", "product_id", "customer_id"])
-    )
+    key = ["day", "product_id", "customer_id"]
+    purchase = ~F.col("late") & (F.col("quantity") > 0) & F.col("customer_id").isNotNull()
+    triples = tagged.where(purchase).select(*key)
 
     def handle_triples(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("day", "product_id", "customer_id"), triples_path, batch_id)
+        first_seen(batch, key, triples_path, batch_id).unpersist()
 
     run_available(
         triples.writeStream.foreachBatch(handle_triples), os.path.join(work_dir, "checkpoint-days")

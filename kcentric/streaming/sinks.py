@@ -17,13 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as partition ``batch=<batch_id>`` of the table at ``path``."""
+# Partitions that stored keys are spread over, so that a batch reads back only
+# those its own keys fall in.
+KEY_SLOTS = 64
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, *within: str) -> None:
+    """Write ``df`` as partition ``batch=<batch_id>`` of the table at ``path``,
+    partitioned by the columns ``within`` below that."""
     (
         df.withColumn("batch", F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", *within)
         .parquet(path)
     )
 
@@ -32,12 +38,31 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     """All batches written to ``path`` (an empty frame of ``schema`` if none)."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema + ", batch bigint")
 
 
+def first_seen(batch: DataFrame, keys: list[str], path: str, batch_id: int) -> DataFrame:
+    """One row of ``batch`` for each key that no earlier batch had.
+
+    The keys of every batch are stored at ``path``, for good: a key is known
+    again however late it returns, and nothing is dropped for being old. Rows
+    are spread by the first of ``keys``. Keys must not be null. The result is
+    persisted; the caller releases it.
+    """
+    slot = F.pmod(F.hash(keys[0]), F.lit(KEY_SLOTS)).alias("slot")
+    rows = batch.select("*", slot).dropDuplicates(keys)
+    touched = [r["slot"] for r in batch.select(slot).distinct().collect()]
+    types = ", ".join(f"{k} {batch.schema[k].dataType.simpleString()}" for k in keys)
+    stored = read_batches(batch.sparkSession, path, types + ", slot int")
+    earlier = stored.where((F.col("batch") < int(batch_id)) & F.col("slot").isin(touched))
+    fresh = rows.join(earlier.select("slot", *keys), ["slot", *keys], "left_anti").drop("slot").persist()
+    write_batch(fresh.select(*keys, slot), path, batch_id, "slot")
+    return fresh
+
+
 def run_available(stream_writer, checkpoint_dir: str) -> None:
     """Start a stream that processes all data available now, and wait for it."""
     query = stream_writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()

@@ -176,3 +176,32 @@ def test_stream_kcenter_outliers_bounded_and_whole(spark, scratch_dir):
     assert [(round(x / 100) * 100, round(y / 100) * 100) for x, y in got] == sorted(
         (int(x), int(y)) for x, y in corners
     )
+
+
+def _feed(spark, folder, name, rows):
+    schema = "file_name string, line_no bigint, value string, received_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_feed_lines_are_kept_once_however_far_apart_they_arrive(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    value = "1,A,x,1,2026-01-01 10:00:00,1.00,7,Italy"  # made up for the test
+    _feed(spark, source, "new", [("b.csv", 0, value, _ts("2026-03-01 00:00:00"))])
+    sf.stream_quarantine_feed(spark, source + "/*", work)
+    # a file older than the newest one seen, then both again weeks later
+    _feed(spark, source, "old", [("a.csv", n, value, _ts("2026-01-01 00:00:00")) for n in (0, 1)])
+    sf.stream_quarantine_feed(spark, source + "/*", work)
+    again = [("a.csv", 0), ("a.csv", 1), ("a.csv", 2), ("b.csv", 0)]
+    _feed(spark, source, "again", [(f, n, value, _ts("2026-03-21 00:00:00")) for f, n in again])
+    got = sf.stream_quarantine_feed(spark, source + "/*", work).collect()
+    assert sorted((r["file_name"], r["line_no"]) for r in got) == again
+
+
+def test_daily_popularity_counts_an_earlier_day_after_a_later_one(spark, scratch_dir):
+    source, work = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "work")
+    _write(spark, source, 0, [_line("1", "A", 1, 1, "2026-02-01", _ts("2026-02-01 11:00:00"))])
+    sp.stream_daily_popularity(spark, source + "/*", work)
+    early = [_line("2", "A", 1, c, "2026-01-01", _ts("2026-01-01 11:00:00")) for c in (1, 2, 2)]
+    _write(spark, source, 1, early)
+    got = sp.stream_daily_popularity(spark, source + "/*", work).collect()
+    assert {(r["day"], r["popularity"]) for r in got} == {("2026-02-01", 1), ("2026-01-01", 2)}
