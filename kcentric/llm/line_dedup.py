@@ -20,7 +20,7 @@ from kcentric.sources.tables import read_table
 
 PERCENT = 80  # least Jaccard similarity
 LEAST_WORDS = 5  # lines with fewer distinct words always stay
-RARITY_BUCKETS = 1 << 14  # words are counted by hash; the order only has to be the same for all
+RARITY_BUCKETS = 1 << 17  # words are counted by hash; the order only has to be the same for all
 
 
 def _words(line: Column) -> Column:
@@ -49,44 +49,70 @@ def _rarity(sets: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
 
 
+def _parities(words: Column) -> Column:
+    """64 bits: whether an odd number of words falls on each. Two sets differ in
+    at least as many words as their parities differ in bits."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+
+
 def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``place`` of every line that is similar to an earlier one.
 
-    ``lines`` has ``place`` (a struct that orders lines) and ``line``.
+    ``lines`` has ``place`` (a struct that orders lines) and ``line``. Each
+    distinct set of words is joined once, for the earliest line that has it.
     """
-    sets = lines.select("place", "line", F.sort_array(_words(F.col("line"))).alias("words"))
+    sets = lines.select("place", F.sort_array(_words(F.col("line"))).alias("words"))
     sets = sets.where(F.size("words") >= LEAST_WORDS)
-    key = F.struct(F.xxhash64("words").alias("a"), F.hash("words").alias("b"), F.size("words").alias("n"))
-    sets = sets.withColumn("key", key)
-    first = sets.groupBy("key").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    equal = cut_lineage(first.where("first < last").select("key", "first"))
-    copies = sets.select("key", "place").join(equal, "key").where("place > first").select("place")
-
     counts = _rarity(sets)
     rank = lambda w: F.struct(F.get(counts, F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")).alias("n"), w.alias("word"))
     n = F.size("words")
-    prefix = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    tokens = sets.select("key", "place", n.alias("n"), F.posexplode(prefix).alias("at", "token"))
-    tokens = tokens.groupBy(F.col("token.word").alias("word"), "key", "n", "at").agg(F.min("place").alias("place"))
-    a, b = tokens.alias("a"), tokens.alias("b")
-    shared = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
-    pairs = a.join(
-        b,
-        (F.col("a.word") == F.col("b.word"))
-        & (F.col("a.place") < F.col("b.place"))
-        & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-        & (shared >= _least_shared(F.col("a.n"), F.col("b.n"), percent)),
+    rare = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
+    keyed = sets.select(
+        F.xxhash64("words").alias("a"),
+        F.xxhash64(F.lit(1), "words").alias("b"),
+        "place",
+        n.alias("n"),
+        _parities(F.col("words")).alias("bits"),
+        rare["word"].alias("prefix"),
+    )
+    key = ["a", "b"]
+    first = keyed.groupBy(*key).agg(
+        F.min("place").alias("place"),
+        F.max("place").alias("last"),
+        *[F.first(c).alias(c) for c in ("n", "bits", "prefix")],
+    )
+    first = cut_lineage(first.withColumn("id", F.monotonically_increasing_id()))
+
+    tokens = first.select("id", "n", "bits", F.posexplode("prefix").alias("at", "word"))
+    x, y = tokens.alias("x"), tokens.alias("y")
+    least = _least_shared(F.col("x.n"), F.col("y.n"), percent)
+    pairs = x.join(
+        y,
+        (F.col("x.word") == F.col("y.word"))
+        & (F.col("x.id") < F.col("y.id"))
+        & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+        & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= least)
+        & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= F.col("x.n") + F.col("y.n") - 2 * least),
     )
-    pairs = pairs.select(F.col("a.place").alias("first"), F.col("b.place").alias("place"), F.col("b.key").alias("key"))
-    pairs = cut_lineage(pairs.distinct())
-
-    texts = lines.select("place", "line")
-    held = pairs.join(texts.withColumnsRenamed({"place": "first", "line": "first_line"}), "first").join(texts, "place")
-    both = F.size(F.array_intersect(_words(F.col("line")), _words(F.col("first_line"))))
-    either = F.size(_words(F.col("line"))) + F.size(_words(F.col("first_line"))) - both
-    near = cut_lineage(held.where(both * 100 >= either * percent).select("key").distinct())
-    # the earliest line of a set stands for it in the pairs; all lines of the set go with it
-    return copies.unionByName(sets.select("key", "place").join(near, "key", "left_semi").select("place"))
+    pairs = cut_lineage(pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct())
+
+    paired = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
+    texts = first.select("id", "place").join(paired, "id", "left_semi").join(lines, "place")
+    texts = cut_lineage(texts.select("id", "place", "line"))
+    held = pairs
+    for side in ("x", "y"):
+        held = held.join(texts.select(F.col("id").alias(side), F.struct("place", "line").alias(f"{side}_line")), side)
+    both = F.size(F.array_intersect(_words(F.col("x_line.line")), _words(F.col("y_line.line"))))
+    either = F.size(_words(F.col("x_line.line"))) + F.size(_words(F.col("y_line.line"))) - both
+    later = F.when(F.col("x_line.place") > F.col("y_line.place"), F.col("x")).otherwise(F.col("y"))
+    near = cut_lineage(held.where(both * 100 >= either * percent).select(later.alias("id")).distinct())
+
+    # all lines of a set that comes after a similar one go, and all but the first of any other
+    near = near.withColumn("near", F.lit(True))
+    gone = first.join(near, "id", "left").where("near OR place < last")
+    gone = gone.select(*key, F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
+    return keyed.select(*key, "place").join(gone, key).where("near OR place > first").select("place")
 
 
 def drop_similar_lines(
