@@ -311,6 +311,9 @@ QUANTILE_ACCURACY = 10000
 # by narrowing a value range with quantile sketches and exact counts.
 ONE_TASK_TOP = 200_000
 
+# Parts into which a round of the weighted search cuts its value range.
+RANGE_CUTS = 16
+
 
 def kth_largest_distance(assigned: DataFrame, z: int, one_task_top: int = ONE_TASK_TOP) -> DataFrame:
     """One row ``objective``: the ``(z+1)``-th largest ``dist`` of ``assigned``.
@@ -461,44 +464,38 @@ def weighted_threshold(rows: DataFrame, z: int, one_task_top: int = ONE_TASK_TOP
     """The smallest ``dist`` of ``rows`` (``dist, weight``, weights whole and
     positive, total above ``z``) with at most ``z`` weight strictly beyond it.
 
-    As in :func:`kth_largest_value`, a sketch proposes a value range, exact
-    weight sums confirm that the answer lies in it, and the range narrows
-    until at most ``one_task_top`` rows remain; those are sorted in one task.
+    Each round cuts the range that holds the answer at some of its own values,
+    about evenly spaced by rows, and weighs the parts exactly. The part in which
+    the weight passes ``z`` is the next range. It is a fraction of the last one
+    however uneven the weights are; at most ``one_task_top`` rows are collected.
     """
     d = rows.select(F.col("dist").cast("double").alias("dist"), "weight").persist()
     try:
         stats = d.agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")).first()
-        lo, hi = None, None
-        above, inside, inside_w = 0, stats["n"], int(stats["w"] or 0)
-        if inside_w <= z:
+        if int(stats["w"] or 0) <= z:
             raise ValueError("the total weight must exceed z")
-        margin = 2.0 / QUANTILE_ACCURACY
-        while inside > one_task_top and margin < 1.0:
-            part = _within(d, lo, hi)
-            centre = min(1.0, max(0.0, 1.0 - (z - above) / inside_w))
-            probs = [max(0.0, centre - margin), min(1.0, centre + margin)]
-            q = part.agg(
-                F.percentile_approx("dist", F.array(*[F.lit(p) for p in probs]), QUANTILE_ACCURACY)
-            ).first()[0]
-            new_lo, new_hi = float(q[0]), float(q[1])
-            c = part.agg(
-                F.coalesce(F.sum(F.when(F.col("dist") > F.lit(new_hi), F.col("weight"))), F.lit(0)).alias("a"),
-                F.coalesce(
-                    F.sum(F.when(F.col("dist").between(new_lo, new_hi), F.col("weight"))), F.lit(0)
-                ).alias("b"),
-                F.count(F.when(F.col("dist").between(new_lo, new_hi), 1)).alias("cnt"),
-            ).first()
-            beyond = above + int(c["a"])
-            if not (beyond <= z < beyond + int(c["b"])):
-                margin *= 2.0
-                continue
-            if new_lo == new_hi:
-                return new_lo
-            if c["cnt"] >= inside:
-                break
-            lo, hi, above, inside, inside_w = new_lo, new_hi, beyond, c["cnt"], int(c["b"])
-            margin = 2.0 / QUANTILE_ACCURACY
-        return _walk_down(_within(d, lo, hi).collect(), above, z)
+        part, above, inside = d, 0, stats["n"]
+        probs = F.array(*[F.lit(i / RANGE_CUTS) for i in range(1, RANGE_CUTS)])
+        while inside > one_task_top:
+            cuts = sorted(set(part.agg(F.percentile_approx("dist", probs, QUANTILE_ACCURACY)).first()[0]))
+            # slot 2i+1 holds the rows at cut i, slot 2i those between cuts i-1 and i
+            slot = F.lit(0)
+            for cut in cuts:
+                slot = slot + (F.col("dist") >= F.lit(cut)).cast("int") + (F.col("dist") > F.lit(cut)).cast("int")
+            parts = part.groupBy(slot.alias("slot")).agg(F.sum("weight").alias("w"), F.count(F.lit(1)).alias("n"))
+            for row in sorted(parts.collect(), key=lambda r: -r["slot"]):
+                if above + int(row["w"]) > z:
+                    break
+                above += int(row["w"])
+            i, at_cut = divmod(row["slot"], 2)
+            if at_cut:
+                return float(cuts[i])
+            inside = row["n"]
+            if i > 0:
+                part = part.where(F.col("dist") > F.lit(cuts[i - 1]))
+            if i < len(cuts):
+                part = part.where(F.col("dist") < F.lit(cuts[i]))
+        return _walk_down(part.collect(), above, z)
     finally:
         d.unpersist()
 

@@ -166,3 +166,22 @@ def test_weighted_threshold_by_narrowing(spark, z):
         by_value[d] = by_value.get(d, 0) + w
     want = min(v for v in by_value if sum(w for u, w in by_value.items() if u > v) <= z)
     assert px.weighted_threshold(df, z, one_task_top=25) == want
+
+
+@pytest.mark.parametrize("z", [0, 7, 999_999, 1_000_000, 1_010_005])
+def test_weighted_threshold_with_very_uneven_weights(spark, monkeypatch, z):
+    rows = [(float(i % 5000), 1) for i in range(20_000)] + [(2500.5, 1_000_000), (0.25, 1_000_000)]
+    collected = []
+    walk = px._walk_down
+    monkeypatch.setattr(px, "_walk_down", lambda r, *rest: collected.append(len(r)) or walk(r, *rest))
+    got = px.weighted_threshold(spark.createDataFrame(rows, "dist double, weight long"), z, one_task_top=100)
+    by_value = {}
+    for value, weight in rows:
+        by_value[value] = by_value.get(value, 0) + weight
+    beyond = 0
+    for value in sorted(by_value, reverse=True):
+        if beyond <= z:
+            want = value
+        beyond += by_value[value]
+    assert got == want
+    assert all(n <= 100 for n in collected)
