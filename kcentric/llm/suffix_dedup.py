@@ -5,10 +5,10 @@ so equal strings hold equal anchors at equal places. The neighbouring strings
 with one anchor make up a segment of text. Three steps follow:
 
 1. Anchors met once are set aside: nothing around them repeats. Hashes of all
-   anchors are exchanged in packed form, and two bitmaps of bounded size come
-   back: anchors that repeat, and those that do so in differing segments.
-2. Equal segments are merged, keeping the first document. In later documents
-   all of the segment goes.
+   anchors are exchanged in packed form, and bitmaps of bounded size come back:
+   anchors that repeat, and those that do so in differing, or very many, segments.
+2. Equal segments are merged, keeping the first document, which is told that the
+   segment is its own. In later documents all of the segment goes.
 3. Segments that share an anchor and differ are compared by their suffixes.
    They are sorted into a suffix array, and its Burrows-Wheeler transform is
    searched breadth first: intervals of suffixes with a common prefix are
@@ -92,7 +92,7 @@ def find_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[n
 
 
 class Bitmaps:
-    """Which anchors repeat, and which do so in differing segments.
+    """Which anchors repeat, which do so in differing segments, and in how many.
 
     The first ``bucket_bits`` of an anchor name the bucket that judges it, and
     its first ``bits`` a place in the bitmaps. Anchors sharing a place can only
@@ -101,10 +101,11 @@ class Bitmaps:
 
     def __init__(self, text_bytes: int, length: int) -> None:
         self.length = length
+        self.hot = HOT_SEGMENTS
         size = max(1, text_bytes).bit_length()
         self.bits = min(max(size - 2, 16), LARGEST_BITMAP)
         self.bucket_bits = min(max(size - 20, 3), self.bits - 3, 20)
-        self.repeated = self.differing = np.zeros(0, np.uint8)
+        self.repeated = self.differing = self.crowded = np.zeros(0, np.uint8)
 
     def holds(self, bitmap: np.ndarray, anchors: np.ndarray) -> np.ndarray:
         place = (anchors >> np.uint64(64 - self.bits)).astype(np.int64)
@@ -133,17 +134,20 @@ class Bitmaps:
         )
 
     def judge(self, packed: pd.DataFrame) -> pd.DataFrame:
-        """One bucket's part of both bitmaps."""
+        """One bucket's part of the bitmaps."""
         low = np.frombuffer(b"".join(packed["anchors"]), dtype=np.uint32)
         short = np.frombuffer(b"".join(packed["texts"]), dtype=np.uint16)
         both = np.sort(low.astype(np.uint64) << np.uint64(16) | short)
         low = both >> np.uint64(16)
         same = low[1:] == low[:-1]
+        distinct = low[np.diff(both, prepend=both[:1] + np.uint64(1)) != 0]
+        hot = np.flatnonzero(distinct[self.hot :] == distinct[: max(0, len(distinct) - self.hot)])
         own = self.bits - self.bucket_bits
         out = {"bucket": packed["bucket"].iloc[:1]}
-        for name, found in (("repeated", same), ("differing", same & (both[1:] != both[:-1]))):
+        differing = low[1:][same & (both[1:] != both[:-1])]
+        for name, found in (("repeated", low[1:][same]), ("differing", differing), ("crowded", distinct[hot])):
             bits = np.zeros(1 << own, dtype=np.uint8)
-            bits[(low[1:][found] >> np.uint64(32 - own)).astype(np.int64)] = 1
+            bits[(found >> np.uint64(32 - own)).astype(np.int64)] = 1
             out[name] = [np.packbits(bits).tobytes()]
         return pd.DataFrame(out)
 
@@ -158,14 +162,13 @@ def _find_repeated(texts: DataFrame, length: int) -> Bitmaps:
                 yield maps.pack(*(np.concatenate(part) for part in zip(*found)))
 
     packed = texts.select("text").mapInArrow(pack, "bucket long, anchors binary, texts binary")
-    parts = packed.groupBy("bucket").applyInPandas(lambda frame: maps.judge(frame), "bucket long, repeated binary, differing binary")
+    parts = packed.groupBy("bucket").applyInPandas(lambda frame: maps.judge(frame), "bucket long, repeated binary, differing binary, crowded binary")
     size = 1 << (maps.bits - maps.bucket_bits - 3)
-    repeated, differing = np.zeros((2, (1 << maps.bits) // 8), dtype=np.uint8)
+    maps.repeated, maps.differing, maps.crowded = np.zeros((3, (1 << maps.bits) // 8), dtype=np.uint8)
     for row in parts.toLocalIterator():  # 2**LARGEST_BITMAP bits each at most
         at = slice(row.bucket * size, (row.bucket + 1) * size)
-        repeated[at] = np.frombuffer(row.repeated, dtype=np.uint8)
-        differing[at] = np.frombuffer(row.differing, dtype=np.uint8)
-    maps.repeated, maps.differing = repeated, differing
+        for name in ("repeated", "differing", "crowded"):
+            getattr(maps, name)[at] = np.frombuffer(row[name], dtype=np.uint8)
     return maps
 
 
@@ -173,26 +176,22 @@ _FOUND = "segment long, doc long, start long, end long"
 
 
 def _segments(texts: DataFrame, maps) -> DataFrame:
-    """Segments whose anchor repeats: ``doc, tag, start, end, segment`` (hash)."""
+    """``doc, segment`` (hash) of the segments whose anchor repeats."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch.column(2)):
-                row, start, end, anchor, text = find_segments(data, offsets, maps.value.length)
+            for rows, data, offsets in text_blocks(batch.column(1)):
+                row, _, _, anchor, text = find_segments(data, offsets, maps.value.length)
                 kept = maps.value.holds(maps.value.repeated, anchor)
-                row, start, end, text = row[kept], start[kept], end[kept], text[kept]
-                taken = pa.array(row + rows.start)
-                columns = [batch.column(0).take(taken), batch.column(1).take(taken)]
-                columns += [pa.array(start - offsets[row]), pa.array(end - offsets[row])]
-                columns.append(pa.array(text.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "tag", "start", "end", "segment"])
+                columns = [batch.column(0).take(pa.array(row[kept] + rows.start)), pa.array(text[kept].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "segment"])
 
-    schema = "doc long, tag int, start long, end long, segment long"
-    return texts.select("doc", "tag", "text").mapInArrow(find, schema)
+    return texts.select("doc", "text").mapInArrow(find, "doc long, segment long")
 
 
 def _differing(texts: DataFrame, maps) -> DataFrame:
-    """Segments whose anchor occurs in differing ones: ``doc, anchor, segment, bytes``."""
+    """Segments whose anchor occurs in differing ones: ``doc, anchor, crowded,
+    segment, bytes``. An anchor is crowded if it has over ``HOT_SEGMENTS`` of them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,11 +201,12 @@ def _differing(texts: DataFrame, maps) -> DataFrame:
                 raw = data.tobytes()
                 pieces = [raw[s:e] for s, e in zip(start[kept].tolist(), end[kept].tolist())]
                 columns = [batch.column(0).take(pa.array(row[kept] + rows.start))]
-                columns += [pa.array(x[kept].view(np.int64)) for x in (anchor, text)]
-                columns.append(pa.array(pieces, pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc", "anchor", "segment", "bytes"])
+                columns.append(pa.array(anchor[kept].view(np.int64)))
+                columns.append(pa.array(maps.value.holds(maps.value.crowded, anchor[kept])))
+                columns += [pa.array(text[kept].view(np.int64)), pa.array(pieces, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc", "anchor", "crowded", "segment", "bytes"])
 
-    schema = "doc long, anchor long, segment long, bytes binary"
+    schema = "doc long, anchor long, crowded boolean, segment long, bytes binary"
     return texts.select("doc", "text").mapInArrow(find, schema)
 
 
@@ -223,7 +223,7 @@ def equal_prefix_classes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.
         key = key << np.uint64(9) | padded[i : i + n]
     known = 7
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ranks = np.empty(n, dtype=np.int64)
         ranks[order] = np.cumsum(np.diff(key[order], prepend=key[order[:1]]) != 0)
         if known > length:
@@ -287,10 +287,8 @@ def _compare(frame: pd.DataFrame, length: int) -> pd.DataFrame:
 def _repeated_in_differing(texts: DataFrame, maps, length: int) -> DataFrame:
     """What repeats within segments that differ but share their anchor: ``segment, doc,
     start, end``, for the first document that has the segment."""
-    distinct = _differing(texts, maps).groupBy("anchor", "segment", "bytes").agg(F.min("doc").alias("doc"))
-    distinct = cut_lineage(distinct)
-    crowded = distinct.groupBy("anchor").count().where(F.col("count") > HOT_SEGMENTS).select("anchor")
-    crowded = cut_lineage(crowded)
+    key = ["anchor", "crowded", "segment", "bytes"]
+    distinct = cut_lineage(_differing(texts, maps).groupBy(*key).agg(F.min("doc").alias("doc")))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0  # whole anchors, until there is enough text for a suffix array
@@ -307,20 +305,24 @@ def _repeated_in_differing(texts: DataFrame, maps, length: int) -> DataFrame:
         if size:
             yield _compare(pd.concat(held), length)
 
-    few = distinct.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    few = distinct.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     few = few.mapInPandas(compare, _FOUND)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in range(batch.num_rows):
-                data = np.frombuffer(batch.column(2)[piece].as_py(), dtype=np.uint8)
-                start = np.arange(len(data) - length + 1)
-                segment, doc = (np.full(len(start), batch.column(i)[piece].as_py()) for i in (0, 1))
-                hashes = hash_runs(data, start, start + length).view(np.int64)
-                columns = [pa.array(x) for x in (segment, doc, start, start + length, hashes)]
-                yield pa.RecordBatch.from_arrays(columns, names=["segment", "doc", "start", "end", "string"])
-
-    many = distinct.join(crowded, "anchor", "left_semi").select("segment", "doc", "bytes")
+            pieces = batch.column(2).to_pylist()
+            data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+            sizes = np.array([len(p) for p in pieces], dtype=np.int64)
+            piece, begin = np.repeat(np.arange(len(pieces)), sizes), np.repeat(np.cumsum(sizes) - sizes, sizes)
+            at = np.arange(len(data))
+            whole = at + length <= begin + sizes[piece]
+            piece, begin, at = piece[whole], begin[whole], at[whole]
+            columns = [batch.column(i).take(pa.array(piece)) for i in (0, 1)]
+            hashes = hash_runs(data, at, at + length).view(np.int64)
+            columns += [pa.array(x) for x in (at - begin, at - begin + length, hashes)]
+            yield pa.RecordBatch.from_arrays(columns, names=["segment", "doc", "start", "end", "string"])
+
+    many = distinct.where("crowded").select("segment", "doc", "bytes")
     many = many.mapInArrow(strings, f"{_FOUND}, string long")
     first = many.groupBy("string").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     first = cut_lineage(first.where("first < last").select("string", "first"))
@@ -328,43 +330,57 @@ def _repeated_in_differing(texts: DataFrame, maps, length: int) -> DataFrame:
     return few.unionByName(many)
 
 
-def _repeated_ranges(texts: DataFrame, maps, length: int) -> DataFrame:
-    """``doc, tag, start, end`` of everything to remove; ranges may overlap."""
-    segments = _segments(texts, maps)
-    whole = segments.groupBy("segment").agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
-    whole = whole.where("doc < last").select("segment", "doc", F.lit(-1).alias("start"), F.lit(-1).alias("end"))
-    parts = _repeated_in_differing(texts, maps, length)
-    first = cut_lineage(whole.unionByName(parts)).withColumnsRenamed({"doc": "first", "start": "from", "end": "to"})
-    gone = ((F.col("from") < 0) & (F.col("doc") > F.col("first"))) | (
-        (F.col("from") >= 0) & (F.col("doc") == F.col("first"))
-    )
-    part = F.col("from") >= 0
-    return segments.join(first, "segment").where(gone).select(
-        "doc",
-        "tag",
-        F.when(part, F.col("start") + F.col("from")).otherwise(F.col("start")).alias("start"),
-        F.when(part, F.col("start") + F.col("to")).otherwise(F.col("end")).alias("end"),
-    )
-
-
-def _cut(texts: DataFrame) -> DataFrame:
+def _keys(row: np.ndarray, segment: np.ndarray) -> np.ndarray:
+    """One integer for a segment in a row of a block."""
+    return segment.view(np.uint64) + mix(row + 1)
+
+
+def _listed(column: pa.Array, rows: slice) -> tuple[np.ndarray, pa.Array]:
+    """The entries of a list column in ``rows``, and the row of each."""
+    lists = column.slice(rows.start, rows.stop - rows.start)
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten()
+
+
+def _cut(texts: DataFrame, maps) -> DataFrame:
+    """Cut from ``doc_id, text, own, parts`` all segments whose anchor repeats, but for
+    those in ``own``. Of these only ``parts`` go. Rows without an id stay whole."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text, cuts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                raw = (text or "").encode()
-                kept, done, spans = [], 0, 0
-                for start, end in sorted((c["start"], c["end"]) for c in cuts or ()):
-                    if start > done or not spans:
-                        kept.append(raw[done:start])
-                        spans += 1
-                    done = max(done, end)
-                left = b"".join([*kept, raw[done:]])
-                out.append((len(raw), len(raw) - len(left), spans, left, hashlib.sha256(left).hexdigest()))
-            columns = list(zip(*out)) or [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
-            arrays = [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
+            for rows, data, offsets in text_blocks(batch.column(1)):
+                row, start, end, anchor, segment = find_segments(data, offsets, maps.value.length)
+                ids = batch.column(0).slice(rows.start, rows.stop - rows.start)
+                use = maps.value.holds(maps.value.repeated, anchor) & ids.is_valid().to_numpy(zero_copy_only=False)[row]
+                start, end, key = start[use], end[use], _keys(row[use], segment[use])
+                owner, own = _listed(batch.column(2), rows)
+                gone = ~np.isin(key, _keys(owner, own.to_numpy(zero_copy_only=False).astype(np.int64)))
+                depth = np.zeros(len(data) + 1, dtype=np.int32)
+                np.add.at(depth, start[gone], 1)
+                np.add.at(depth, end[gone], -1)
+
+                owner, parts = _listed(batch.column(3), rows)
+                part, begin, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in parts.flatten())
+                order = np.argsort(key)
+                wanted = _keys(owner, part)
+                low, high = (np.searchsorted(key, wanted, side, sorter=order) for side in ("left", "right"))
+                times = high - low  # a text may have the segment several times
+                at = start[order[np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)]]
+                np.add.at(depth, at + np.repeat(begin, times), 1)
+                np.add.at(depth, at + np.repeat(stop, times), -1)
+
+                removed = np.cumsum(depth[:-1], dtype=np.int32) > 0
+                opens = removed.copy()
+                opens[1:] &= ~removed[:-1]
+                inner = offsets[:-1][np.diff(offsets) > 0]
+                opens[inner] = removed[inner]
+                count = lambda flags: np.diff(np.concatenate([[0], np.cumsum(flags)])[offsets])
+                left, n_removed = data[~removed].tobytes(), count(removed)
+                ends = np.cumsum(np.diff(offsets) - n_removed).tolist()
+                kept = [left[s:e] for s, e in zip([0, *ends], ends)]
+                columns = [ids, pa.array(np.diff(offsets)), pa.array(n_removed), pa.array(count(opens))]
+                columns += [pa.array(kept, pa.binary()), pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return texts.mapInArrow(cut, schema)
@@ -386,11 +402,15 @@ def drop_repeated_strings(
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    doc = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    texts = texts.select("doc_id", doc.alias("doc"), F.hash("text").alias("tag"), "text")
-    maps = docs.sparkSession.sparkContext.broadcast(_find_repeated(texts, length))  # two bitmaps
-    cuts = _repeated_ranges(texts, maps, length).groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    return _cut(texts.join(cuts, ["doc", "tag"], "left").select("doc_id", "text", "cuts"))
+    texts = texts.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), "text")
+    maps = docs.sparkSession.sparkContext.broadcast(_find_repeated(texts, length))  # three bitmaps
+    # a document keeps the segments that no earlier one has, so only these are sent to it
+    own = _segments(texts, maps).groupBy("segment").agg(F.min("doc").alias("doc")).where(F.col("doc") > -(1 << 63))
+    own = own.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list("segment").alias("own"))
+    parts = _repeated_in_differing(texts, maps, length).groupBy(F.col("doc").alias("doc_id"))
+    parts = parts.agg(F.collect_list(F.struct("segment", "start", "end")).alias("parts"))
+    found = texts.join(own, "doc_id", "left").join(parts, "doc_id", "left")
+    return _cut(found.select("doc_id", "text", "own", "parts"), maps)
 
 
 def drop_repeated_strings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
