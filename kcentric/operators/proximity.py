@@ -1,11 +1,12 @@
 """Distances between points and centers, and the scores built on them.
 
 Points are ``point_id bigint, coords array<double>`` (plus ``weight`` where a
-query uses it). A center set is small: at most :data:`MAX_INLINE_CENTERS`
-rows of ``center_idx int, coords array<double>``. It is collected once, after
-a size check, and written into the query as literals. Each point then finds
-its nearest center in a single code-generated projection. The points are
-never shuffled or joined, and scoring a point table costs one scan.
+query uses it). A center set has rows of ``center_idx int, coords
+array<double>`` and is small next to the points. It is collected once, after a
+size check (:data:`MAX_CENTERS`). A few centers are written into the query as
+literals, and each point finds its nearest in a single code-generated
+projection. More centers go to the tasks as one array that scores Arrow
+batches. Either way the points are never joined to the centers.
 
 Coordinates are checked where the distance is computed. A point or center
 with a null or non-finite coordinate, or with a dimension different from
@@ -39,10 +40,9 @@ from kcentric.functions.distance import (
 # ships their code with each task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest center set written into a query as literals. Every center costs
-# one distance expression per point, so the bound also caps the size of the
-# generated code.
-MAX_INLINE_CENTERS = 4096
+# Largest center set that is collected and sent to every task: a guard on
+# memory (8 bytes a coordinate), far above any useful number of clusters.
+MAX_CENTERS = 1_000_000
 
 INCLUSIVE = "inclusive"
 STRICT = "strict"
@@ -89,14 +89,14 @@ def center_list(centers: DataFrame | CenterList | Sequence) -> CenterList:
     if isinstance(centers, DataFrame):
         rows = (
             centers.select(F.col("center_idx").cast("int"), "coords")
-            .limit(MAX_INLINE_CENTERS + 1)
+            .limit(MAX_CENTERS + 1)
             .collect()
         )
         raw = [(r["center_idx"], r["coords"]) for r in rows]
     else:
         raw = list(centers)
-    if len(raw) > MAX_INLINE_CENTERS:
-        raise ValueError(f"a center set may hold at most {MAX_INLINE_CENTERS} centers")
+    if len(raw) > MAX_CENTERS:
+        raise ValueError(f"a center set may hold at most {MAX_CENTERS} centers")
     if not raw:
         raise ValueError("the center set is empty")
     items = []
@@ -138,13 +138,53 @@ def spread_for_scoring(points: DataFrame, cl: CenterList) -> DataFrame:
     return points.repartition(cores)
 
 
+def is_wide(cl: CenterList) -> bool:
+    """Whether one expression per center would make too large a projection."""
+    return len(cl) * cl.dim > WIDE_SCORING_TERMS
+
+
+def _squared(x: list[np.ndarray], center: np.ndarray) -> np.ndarray:
+    """Squared distances to one center, with squares added in coordinate order."""
+    diff = x[0] - center[0]
+    acc = diff * diff
+    for i in range(1, len(x)):
+        diff = x[i] - center[i]
+        acc = acc + diff * diff
+    return acc
+
+
+def _wide_pairs(points: DataFrame, cl: CenterList, keep: str, radius: float = np.inf) -> DataFrame:
+    """``keep, center_idx, sq_dist, dist`` for every point and center within ``radius``."""
+    points = spread_for_scoring(points.select(keep, "coords"), cl)
+    base, _ = with_coordinates(points, F.col("coords"), cl.dim)
+    names = [keep, "center_idx", "sq_dist", "dist"]
+    dim, items = cl.dim, [(i, np.array(c)) for i, c in cl.items]
+
+    def run(batches):
+        for batch in batches:
+            x = [batch.column(f"_x{i}").to_numpy(zero_copy_only=False) for i in range(dim)]
+            for idx, center in items:
+                sq = _squared(x, center)
+                dist = np.sqrt(sq)
+                near = np.flatnonzero(dist <= radius)
+                if len(near):
+                    columns = [batch.column(keep).take(pa.array(near)), pa.array(np.full(len(near), idx, np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns + [pa.array(sq[near]), pa.array(dist[near])], names)
+
+    kept = base.schema[keep].dataType.simpleString()
+    return base.drop("coords").mapInArrow(run, f"{keep} {kept}, center_idx int, sq_dist double, dist double")
+
+
 def point_distances(points: DataFrame, centers) -> DataFrame:
     """``point_id, center_idx, sq_dist, dist`` for every (point, center) pair.
 
     The pairs are produced by exploding an inline array, one entry per
-    center, so the plan has no join.
+    center, so the plan has no join. Wide center sets are paired in Arrow
+    batches instead.
     """
     cl = center_list(centers)
+    if is_wide(cl):
+        return _wide_pairs(points, cl, "point_id")
     points = spread_for_scoring(points.select("point_id", "coords"), cl)
     base, xs = with_coordinates(points, F.col("coords"), cl.dim)
     entries = [
@@ -179,11 +219,7 @@ def _nearest_batches(centers: np.ndarray, idx: np.ndarray, dim: int, by: str):
             best = np.full(n, np.inf)
             arg = np.zeros(n, dtype=np.int32)
             for j in range(centers.shape[0]):
-                diff = x[0] - centers[j, 0]
-                acc = diff * diff
-                for i in range(1, dim):
-                    diff = x[i] - centers[j, i]
-                    acc = acc + diff * diff
+                acc = _squared(x, centers[j])
                 key = np.sqrt(acc) if by == "dist" else acc
                 closer = key < best
                 best = np.where(closer, key, best)
@@ -215,7 +251,7 @@ def assign_nearest(points: DataFrame, centers, by: str = "dist") -> DataFrame:
     cl = center_list(centers)
     base, xs = with_coordinates(spread_for_scoring(points, cl), F.col("coords"), cl.dim)
     xcols = [f"_x{i}" for i in range(cl.dim)]
-    if len(cl) * cl.dim > WIDE_SCORING_TERMS:
+    if is_wide(cl):
         centers_np = np.array([c for _, c in cl.items], dtype=np.float64)
         idx = np.array(cl.indices(), dtype=np.int32)
         schema = T.StructType(
@@ -522,6 +558,10 @@ def uncovered_points(
     if radius is None or radius < 0:
         raise ValueError("radius must be >= 0")
     cl = center_list(centers)
+    if is_wide(cl) and boundary in (INCLUSIVE, STRICT):
+        nearest = assign_nearest(points.select("point_id", "coords", "weight"), cl)
+        outside = F.col("dist") > radius if boundary == INCLUSIVE else F.col("dist") >= radius
+        return nearest.where(outside).select("point_id", "weight")
     base, xs = with_coordinates(points.select("point_id", "coords", "weight"), F.col("coords"), cl.dim)
     covered = coverage_test(xs, cl, radius, boundary)
     return base.where(~covered).select("point_id", "weight")
@@ -542,11 +582,21 @@ def center_ball_weights(points: DataFrame, centers, radius: float) -> DataFrame:
     center (boundary included); a point may count for several centers.
 
     One global aggregate with two sums per center, so the points are scanned
-    once and nothing but partial sums is shuffled.
+    once and nothing but partial sums is shuffled. Wide center sets are paired
+    in Arrow batches and summed by center.
     """
     if radius is None or radius < 0:
         raise ValueError("radius must be >= 0")
     cl = center_list(centers)
+    if is_wide(cl):
+        sums = _wide_pairs(points, cl, "weight", float(radius)).groupBy("center_idx").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w")
+        )
+        return _per_center(points.sparkSession, cl, sums).select(
+            "center_idx",
+            F.coalesce("n", F.lit(0)).cast("long").alias("num_points"),
+            F.coalesce("w", F.lit(0)).cast("long").alias("ball_weight"),
+        )
     r = F.lit(float(radius))
     base, xs = with_coordinates(points.select("coords", "weight"), F.col("coords"), cl.dim)
     aggs = []

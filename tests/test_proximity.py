@@ -6,6 +6,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -185,3 +186,31 @@ def test_weighted_threshold_with_very_uneven_weights(spark, monkeypatch, z):
         beyond += by_value[value]
     assert got == want
     assert all(n <= 100 for n in collected)
+
+
+def test_thousands_of_centers(spark):
+    rng = np.random.default_rng(5)
+    xs, cs = rng.integers(0, 300, (200, 2)).astype(float), rng.integers(0, 300, (5000, 2)).astype(float)
+    rows = [(i, x.tolist(), i % 4 + 1) for i, x in enumerate(xs)]
+    points = spark.createDataFrame(rows, "point_id long, coords array<double>, weight long")
+    centers = [(j, c.tolist()) for j, c in enumerate(cs)]
+    dist = np.sqrt(((xs[:, None] - cs[None]) ** 2).sum(axis=2))
+    best, weight = dist.argmin(axis=1), np.array([r[2] for r in rows])
+
+    pairs = px.point_distances(points, centers)
+    assert pairs.count() == dist.size
+    some = pairs.where("point_id = 7").orderBy("center_idx").collect()
+    assert [r.dist for r in some] == dist[7].tolist()
+    found = {r.point_id: (r.center_idx, r.dist) for r in px.nearest_center(points, centers).collect()}
+    assert found == {i: (int(j), dist[i, j]) for i, j in enumerate(best)}
+    weights = {r.center_idx: r.weight for r in px.center_weights(points, centers).collect()}
+    assert [weights[j] for j in range(5000)] == np.bincount(best, minlength=5000).tolist()
+    for boundary, outside in (("inclusive", dist.min(axis=1) > 2), ("strict", dist.min(axis=1) >= 2)):
+        left = px.uncovered_points(points, centers, 2, boundary).collect()
+        assert {r.point_id for r in left} == set(np.flatnonzero(outside).tolist())
+    balls = {r.center_idx: (r.num_points, r.ball_weight) for r in px.center_ball_weights(points, centers, 5).collect()}
+    inside = dist <= 5
+    assert balls == {j: (int(inside[:, j].sum()), int(weight[inside[:, j]].sum())) for j in range(5000)}
+    top = px.farthest_points(points, centers, 3).collect()
+    assert [r.dist for r in top] == sorted(dist.min(axis=1))[::-1][:4]
+    assert px.kcenter_objective(points, centers, 3).first()[0] == top[3].dist
