@@ -113,7 +113,7 @@ class Bitmaps:
 
     def pack(self, anchors: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
         """The anchors of a batch by bucket, each at most twice with one segment."""
-        short = texts & np.uint64(0xFFFF)
+        short = texts & np.uint64(0xFFFFFFFF)
         order = np.lexsort((short, anchors))
         anchors, short = anchors[order], short[order]
         again = np.zeros(len(anchors), dtype=bool)
@@ -123,7 +123,7 @@ class Bitmaps:
         first = np.flatnonzero(np.diff(bucket, prepend=-1))
         ends = np.append(first[1:], len(bucket))
         low = (anchors << np.uint64(self.bucket_bits) >> np.uint64(32)).astype(np.uint32)
-        short = short.astype(np.uint16)
+        short = short.astype(np.uint32)
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(bucket[first]),
@@ -136,9 +136,9 @@ class Bitmaps:
     def judge(self, packed: pd.DataFrame) -> pd.DataFrame:
         """One bucket's part of the bitmaps."""
         low = np.frombuffer(b"".join(packed["anchors"]), dtype=np.uint32)
-        short = np.frombuffer(b"".join(packed["texts"]), dtype=np.uint16)
-        both = np.sort(low.astype(np.uint64) << np.uint64(16) | short)
-        low = both >> np.uint64(16)
+        short = np.frombuffer(b"".join(packed["texts"]), dtype=np.uint32)
+        both = np.sort(low.astype(np.uint64) << np.uint64(32) | short)
+        low = both >> np.uint64(32)
         same = low[1:] == low[:-1]
         distinct = low[np.diff(both, prepend=both[:1] + np.uint64(1)) != 0]
         hot = np.flatnonzero(distinct[self.hot :] == distinct[: max(0, len(distinct) - self.hot)])
