@@ -44,21 +44,24 @@ def merge_runs(digests: DataFrame) -> DataFrame:
     return merged.drop("run")
 
 
-def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """One row per row of ``docs``: which row of its group of equal texts stays.
 
     Columns: ``doc_id``, ``keep_id`` (id of the row that stays), ``group_size``,
     ``kept``, ``text_sha256`` (hex digest of the normalised text) and ``row``
-    (position of the row in ``docs``, stable while its source is).
+    (the row's number in ``row_col``, or one given here when that is not named).
 
     Null texts count as empty. A row with a null id stays only if no row of its
     group has an id. Of rows repeated with the same id and text, one stays. An
     empty table gives an empty result.
     """
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     digests = cut_lineage(
         docs.select(
             F.col(id_col).alias("doc_id"),
-            F.monotonically_increasing_id().alias("row"),
+            row.alias("row"),
             F.pmod(F.spark_partition_id(), F.lit(1 << RUN_BITS)).alias("run"),
             _normal_text(text_col).alias("normal"),
         ).select(
@@ -90,17 +93,14 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns unchanged.
 
-    ``docs`` must read stored files, whose order of rows is stable: decisions
-    are matched to rows by their position.
+    Rows are numbered once and stored with their numbers: a second scan of the
+    same files can be split, and so numbered, in another way.
     """
-    row = free_name(docs, "row_position")
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-    dropped = dropped.select(F.col("row").alias(row))
-    return (
-        docs.withColumn(row, F.monotonically_increasing_id())
-        .join(dropped, row, "left_anti")
-        .drop(row)
-    )
+    row = free_name(docs, "row_number")
+    numbered = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()))
+    found = exact_duplicates(numbered, id_col, text_col, row)
+    dropped = found.where(~F.col("kept")).select(F.col("row").alias(row))
+    return numbered.join(dropped, row, "left_anti").drop(row)
 
 
 def exact_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,6 +47,20 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_go_when_files_are_split_anew(spark, scratch_dir):
+    path = f"{scratch_dir}/docs"
+    text = F.when(F.col("id") % 3 == 0, "same").otherwise(F.col("id").cast("string"))
+    spark.range(0, 1200, 1, 12).select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(path)
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(cores, 6)
+        left = exact_dedup.drop_exact_duplicates(spark.read.parquet(path))
+        spark.conf.set(cores, 4)
+        assert sorted(r.doc_id for r in left.collect()) == [0] + [i for i in range(1200) if i % 3]
+    finally:
+        spark.conf.unset(cores)
+
+
 def test_components(spark):
     random.seed(4)
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(500, 700)] + [(3, 3), (160, 7)]
