@@ -19,7 +19,6 @@ from kcentric.session import cut_lineage
 from kcentric.sources.tables import read_table
 
 PERCENT = 80  # least Jaccard similarity
-LEAST_WORDS = 5  # lines with fewer distinct words always stay
 RARITY_BUCKETS = 1 << 17  # words are counted by hash; the order only has to be the same for all
 
 
@@ -61,12 +60,14 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     ``lines`` has ``place`` (a struct that orders lines) and ``line``. Each
     distinct set of words is joined once, for the earliest line that has it.
+    Sets too small to be similar to any other set are only matched when equal.
     """
     sets = lines.select("place", F.sort_array(_words(F.col("line"))).alias("words"))
-    sets = sets.where(F.size("words") >= LEAST_WORDS)
-    counts = _rarity(sets)
-    rank = lambda w: F.struct(F.get(counts, F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")).alias("n"), w.alias("word"))
+    sets = sets.where(F.size("words") > 0)
     n = F.size("words")
+    joins = n * 100 >= (n + 1) * percent  # the most similar other set has one word more
+    counts = _rarity(sets.where(joins))
+    rank = lambda w: F.struct(F.get(counts, F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")).alias("n"), w.alias("word"))
     rare = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
     keyed = sets.select(
         F.xxhash64("words").alias("a"),
@@ -74,7 +75,7 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
         "place",
         n.alias("n"),
         _parities(F.col("words")).alias("bits"),
-        rare["word"].alias("prefix"),
+        F.when(joins, rare["word"]).otherwise(F.array().cast("array<long>")).alias("prefix"),
     )
     key = ["a", "b"]
     first = keyed.groupBy(*key).agg(
@@ -123,7 +124,9 @@ def drop_similar_lines(
     Columns: ``doc_id, text, removed_lines``. Earlier means a smaller document
     id, then a smaller line number; a line that goes itself still counts as
     earlier for others. Rows without an id come first. Rows that repeat both id
-    and text count as one document. Null texts stay null.
+    and text count as one document. Null texts stay null. Lines without words
+    always stay. Words are separated by white space, so a line in a script
+    without spaces is one word and goes only when it is repeated as a whole.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))
     place = F.struct(F.col("doc").isNotNull().alias("has_id"), "doc", "line_no", "tag").alias("place")

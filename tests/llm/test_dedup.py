@@ -188,7 +188,7 @@ def test_repeated_passages(spark):
 def test_similar_lines(spark):
     random.seed(2)
     words = [f"w{i}" for i in range(400)]
-    pool = [[random.choice(words) for _ in range(random.choice([3, 5, 6, 8, 12, 20, 40]))] for _ in range(40)]
+    pool = [[random.choice(words) for _ in range(random.choice([1, 2, 3, 4, 5, 6, 8, 12, 20, 40]))] for _ in range(40)]
 
     def line():
         out = list(random.choice(pool))
@@ -198,14 +198,15 @@ def test_similar_lines(spark):
 
     rows = [(i, "\n".join(line() for _ in range(random.randrange(6)))) for i in range(100)]
     rows += [(900, None), (901, "\n\n"), (902, "A b C d E f\r\na b c d e f")]
+    rows += [(903, "All rights reserved.\nk l m n"), (904, "all rights  reserved.\nk l m n o\n没有空格的一行"), (905, "没有空格的一行")]
     seen, want = [], []
     for doc, text in rows:
         left = []
         for row in (text or "").split("\n"):
             own = set(row.lower().split())
-            if len(own) < 5 or all(100 * len(own & s) < 80 * len(own | s) for s in seen):
+            if not own or all(100 * len(own & s) < 80 * len(own | s) for s in seen):
                 left.append(row)
-            if len(own) >= 5:
+            if own:
                 seen.append(own)
         removed = (text or "").count("\n") + 1 - len(left)
         want.append((doc, None if text is None else "\n".join(left), removed))
