@@ -1,14 +1,16 @@
 """Substring deduplication over sliding spans of sentences.
 
 A span starts at every sentence and takes in the next ones until it holds at
-least two sentences and a least number of words. Spans are hashed, equal ones
+least two sentences and a least number of words; another ends at every sentence
+and takes in the ones before in the same way. Spans are hashed, equal ones
 meet in one global join, and every sentence covered by a repeated span goes,
 unless the span is the first of its kind (by document id, then position).
 
-Sentences end at a full stop, question or exclamation mark, at a line break,
-or after a fixed number of words, so a long list without stops is still cut at
-the same places wherever it is repeated from its start. Words are compared in
-lower case (A-Z) and without regard to white space.
+Sentences end at a full stop, question or exclamation mark or at a line break.
+Where a window of words has no such end, it is cut before its word of least
+hash. These cuts depend only on the words around them, so a repeated passage is
+cut at the same places wherever it starts. Words are compared in lower case
+(A-Z) and without regard to white space.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from kcentric.sources.tables import read_table
 
 SPAN_SENTENCES = 2  # at least
 SPAN_WORDS = 20  # at least
-SENTENCE_WORDS = 16  # at most
+WINDOW_WORDS = 8  # every so many words hold a cut; up to 11, passages of over 50 words share a span
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
@@ -52,9 +54,11 @@ def find_sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     begins = np.ones(len(words) + 1, dtype=bool)
     begins[1:-1] = _STOPS[data[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1] - 1])
     begins[np.searchsorted(starts, offsets)] = True
-    first = np.flatnonzero(begins)
-    place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
-    begins[:-1] |= place % SENTENCE_WORDS == 0
+    if len(words) >= WINDOW_WORDS:
+        ends_before = np.cumsum(begins[:-1])
+        unbroken = np.flatnonzero(ends_before[WINDOW_WORDS - 1 :] == ends_before[: len(words) - WINDOW_WORDS + 1])
+        windows = np.lib.stride_tricks.sliding_window_view(words, WINDOW_WORDS)
+        begins[unbroken + windows[unbroken].argmin(axis=1)] = True
     return words, np.flatnonzero(begins), np.append(starts, offsets[-1])
 
 
@@ -68,9 +72,13 @@ def _spans(texts: DataFrame) -> DataFrame:
                 begin = np.arange(len(first) - 1)
                 end = np.maximum(begin + SPAN_SENTENCES, np.searchsorted(first, first[:-1] + SPAN_WORDS))
                 owner = np.searchsorted(offsets, at[first[:-1]], side="right") - 1
-                last = np.searchsorted(owner, owner, side="right")  # end of the document's sentences
-                fits = end <= last
-                begin, end, owner = begin[fits], end[fits], owner[fits]
+                fits = end <= np.searchsorted(owner, owner, side="right")  # end of the document's sentences
+                back = np.searchsorted(first, first[1:] - SPAN_WORDS, side="right") - 1
+                back = np.minimum(begin + 1 - SPAN_SENTENCES, back)
+                holds = back >= np.searchsorted(owner, owner)  # start of the document's sentences
+                both = [np.append(begin[fits], back[holds]), np.append(end[fits], begin[holds] + 1)]
+                begin, end = np.unique(both, axis=1)
+                owner = owner[begin]
                 span = hash_runs(words, first[begin], first[end]).view(np.int64)
                 stop = np.minimum(at[first[end]], offsets[owner + 1])
                 taken = pa.array(owner + rows.start)

@@ -185,6 +185,21 @@ def test_repeated_passages(spark):
     assert found == {**dict(rows), 3: "Other start of the day.\nOther tail.", 6: "é ß. Last. "}
 
 
+def test_repeated_passages_without_stops(spark):
+    random.seed(5)
+    some = lambda n: " ".join(f"w{random.randrange(10**6)}" for _ in range(n))
+    passages = [some(51) for _ in range(60)]
+    ending = some(24) + ". Short last one."
+    rows = [(i, f"{some(i % 17 + 1)} {p} {some(9)}") for i, p in enumerate(passages)]
+    rows += [(100 + i, f"{some(i % 13 + 3)} {p} {some(5)}") for i, p in enumerate(passages)]
+    rows += [(200, f"{some(4)}. {ending} {some(30)}"), (201, f"{some(7)}. {ending} {some(30)}")]
+    found = {r.doc_id: r.text for r in sentence_spans.drop_repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found[i] == text for i, text in rows if i < 100 or i == 200)
+    for i, passage in enumerate(passages):
+        assert len(set(found[100 + i].split()) & set(passage.split())) <= 2 * (sentence_spans.WINDOW_WORDS - 1)
+    assert "Short last one." not in found[201]
+
+
 def test_similar_lines(spark):
     random.seed(2)
     words = [f"w{i}" for i in range(400)]
