@@ -20,7 +20,7 @@ from kcentric.llm.frames import free_name
 from kcentric.sources.tables import read_table
 
 DAMPING = 0.7  # default target: a source's weight is its document count to this power
-MAX_RATE = 500.0  # beyond this mean, a rate is split into whole copies and a Poisson rest
+MAX_RATE = 500.0  # a larger mean is drawn as the sum of several Poisson numbers
 
 
 def repetition_rates(
@@ -90,19 +90,20 @@ def mix_sources(
     any other id, so give documents ids. Texts play no part. An empty table
     gives an empty mix.
     """
-    key, rate, below, copy, order = (
-        free_name(docs, n) for n in ("mix_source", "mix_rate", "mix_below", "mix_copy", "mix_order")
+    key, draws, below, copy, order = (
+        free_name(docs, n) for n in ("mix_source", "mix_draws", "mix_below", "mix_copy", "mix_order")
     )
     rates = repetition_rates(docs, weights, damping, source_col).where("rate > 0")
-    whole = F.when(F.col("rate") > MAX_RATE, F.floor(F.col("rate") - MAX_RATE)).otherwise(0)
+    parts = F.ceil(F.col("rate") / MAX_RATE)
     rates = rates.select(
         F.col("source").alias(key),
-        whole.cast("int").alias(rate),
-        _cumulative_poisson(F.col("rate") - whole).alias(below),
+        parts.cast("int").alias(draws),
+        _cumulative_poisson(F.col("rate") / parts).alias(below),
     )
     # 53 hashed bits: a uniform double in [0, 1)
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 11) / F.lit(float(1 << 53))
-    drawn = F.col(rate) + F.size(F.filter(F.col(below), lambda p: p <= uniform))
+    uniform = lambda draw: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), draw), 11) / F.lit(float(1 << 53))
+    uniforms = F.transform(F.sequence(F.lit(1), F.col(draws)), uniform)
+    drawn = F.aggregate(uniforms, F.lit(0), lambda n, u: n + F.size(F.filter(F.col(below), lambda p: p <= u)))
     mixed = (
         docs.join(rates, F.col(source_col).eqNullSafe(F.col(key)))
         .withColumn(copy, F.explode(F.sequence(F.lit(0), drawn)))

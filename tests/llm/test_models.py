@@ -88,6 +88,15 @@ def test_mixing_reaches_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_spreads_large_rates(spark):
+    source = F.when(F.col("id") < 100, "tiny").otherwise("big")
+    docs = spark.range(200_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    copies = mixing.mix_sources(docs, {"tiny": 99, "big": 1}).where("source = 'tiny'").groupBy("doc_id").count()
+    found = copies.agg(F.avg("count").alias("mean"), F.variance("count").alias("spread")).first()
+    print("mean and variance of copies", *found)
+    assert abs(found["mean"] - 1980) < 25 and 1000 < found["spread"] < 3200  # a Poisson variance is its mean
+
+
 def test_top_k_matches_sql(spark, sf01, monkeypatch):
     monkeypatch.setattr(oracle, "TABLES", ["embeddings"])
     oracle.assert_same(topk_search.top_k_inner_product_job(spark, sf01), sf01, topk_search.TOP_K_INNER_PRODUCT_SQL)
