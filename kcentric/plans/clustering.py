@@ -96,8 +96,12 @@ def coreset_of_coresets_job(
 
 def farthest_first_global(points: DataFrame, k: int) -> DataFrame:
     """``center_idx, point_id, coords, radius``: plain k-center by farthest-first
-    traversal over one shard holding every point, with its covering radius."""
-    picks = cs.farthest_first(points, k, 1, shard=F.lit(0))
+    traversal over one shard holding every point, with its covering radius.
+
+    Each pick is an aggregate over all partitions, so the shard is never
+    gathered in one task.
+    """
+    picks = cs.farthest_first(points, k, 1, shard=F.lit(0), force_distributed=True)
     cl = center_list(picks.select("center_idx", "coords"))
     radius = assign_nearest(points.select("point_id", "coords"), cl).agg(F.max("dist")).first()[0]
     return picks.select(

@@ -108,7 +108,8 @@ def test_coreset_of_coresets_keeps_total_weight(spark):
     assert {r["shard_group"] for r in got} == {0, 1}
 
 
-def test_farthest_first_global_radius(spark):
+def test_farthest_first_global_radius(spark, monkeypatch):
+    monkeypatch.delattr(cs, "_traverse_shard_fn")  # one task for all points would need it
     pts = _points(5, 40, 2)
     got = farthest_first_global(_frame(spark, pts), 4).orderBy("center_idx").collect()
     centers = [r["coords"] for r in got]
