@@ -27,11 +27,14 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,9 +50,10 @@ MAGIC = b"TOKBITS1"
 TAIL = struct.Struct("<4Q8s")
 BLOCK_IDS = 4096  # a multiple of 8, so that full blocks fill whole bytes
 IDS_AT_ONCE = 1 << 20  # ids that are packed, or read, together
-WORD = re.compile(r"[^ \t-\r]+")
-REMEMBERED = 500_000  # words a task remembers before it starts afresh
+BETWEEN = "0"  # a word of one token
+REMEMBERED = 400_000  # words a task remembers before it starts afresh with those still in use
 LONGEST_REMEMBERED = 64  # letters
+TEXT_AT_ONCE = 1 << 20  # bytes of text that are encoded together
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -78,15 +82,18 @@ class TokenFileWriter:
         self.places: list[int] = []
         self.at = out.write(MAGIC)
 
-    def add(self, doc_ids: pa.Array, token_ids: list[np.ndarray]) -> None:
+    def add(self, doc_ids: pa.Array, token_ids: Iterable[np.ndarray]) -> None:
+        """Add documents by their ids and the ids of their tokens."""
         self.documents.append(doc_ids)
-        self.ends.append(self.n_ids + np.cumsum([len(t) for t in token_ids], dtype=np.int64))
+        ends = []
         for ids in token_ids:
             self.waiting.append(ids)
             self.n_ids += len(ids)
             self.n_waiting += len(ids)
+            ends.append(self.n_ids)
             if self.n_waiting >= IDS_AT_ONCE:
                 self._write_blocks(self.n_waiting // BLOCK_IDS * BLOCK_IDS)
+        self.ends.append(np.array(ends, np.int64))
 
     def _write_blocks(self, count: int) -> None:
         ids = np.concatenate(self.waiting) if self.waiting else np.zeros(0, np.uint32)
@@ -146,31 +153,63 @@ class TokenFile:
             row, start = stop_row, stop
 
 
+def _words(text: str) -> list[str]:
+    """The words between white space; ``str.split`` would also split at \\x1c to \\x1f."""
+    return re.findall(r"[^ \t-\r]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across white space,
     asking it only for words that it has not just seen."""
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        (self.between,) = self.tokenizer.encode(BETWEEN).ids
         self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str, end_id: int) -> np.ndarray:
-        words = WORD.findall(text)
-        new = list({word for word in words if word not in self.known})
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list(set(words))
-        for start in range(0, len(new), 1000):
-            some = new[start : start + 1000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, words)) + np.array([end_id], "<u4").tobytes()
+        self.older: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of ``words``."""
+        for word in words:
+            if word in self.older:
+                self.known[word] = self.older[word]
+        new = words.difference(self.known)
+        apart = [word for word in new if BETWEEN in word]
+        for word, found in zip(apart, self.tokenizer.encode_batch_fast(apart, add_special_tokens=False)):
+            self.known[word] = array("I", found.ids).tobytes()
+        # Other words go many at once, which takes half the time, and are told apart
+        # by the id of a word that none of them holds.
+        for some in batched((word for word in new if BETWEEN not in word), 1000):
+            (found,) = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(some)], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids))
+            flat = ids.tobytes()
+            for word, start, end in zip(some, np.append(0, ends[:-1] + 1).tolist(), ends.tolist()):
+                self.known[word] = flat[4 * start : 4 * end]
+
+    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+        """Ids of each text, ended by ``end_id``."""
+        texts = [_words(text or "") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
+        new = set().union(*texts).difference(self.known)
+        self._learn(new)
+        end = array("I", [end_id]).tobytes()
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)) + end, np.uint32) for words in texts]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 del self.known[word]
-        return np.frombuffer(ids, "<u4")
+        return ids
+
+    def encode_parts(self, texts: pa.Array, end_id: int) -> Iterator[list[np.ndarray]]:
+        """Ids of all texts in turn, of about ``TEXT_AT_ONCE`` bytes at once."""
+        sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+        parts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // TEXT_AT_ONCE)) + 1
+        for start, stop in pairwise([0, *parts.tolist(), len(texts)]):
+            yield self.encode(texts.slice(start, stop - start).to_pylist(), end_id)
 
 
 @lru_cache(maxsize=2)
@@ -216,7 +255,7 @@ def write_token_files(
             if writer is None:
                 store.create_dir(os.path.dirname(path))
                 writer = TokenFileWriter(store.open_output_stream(path), encoder.bits)
-            writer.add(batch.column(0), [encoder.encode(t.as_py() or "", end_id) for t in batch.column(1)])
+            writer.add(batch.column(0), chain.from_iterable(encoder.encode_parts(batch.column(1), end_id)))
             n_docs += batch.num_rows
         if writer is not None:
             writer.finish()
