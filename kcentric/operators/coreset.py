@@ -3,8 +3,8 @@
 Points are split into ``L`` shards by a column (``point_id mod L`` unless
 the caller gives another expression), so the result depends only on the
 data, never on physical partitioning or row order. In each shard the
-traversal starts at the lowest ``point_id`` and repeatedly adds the point
-with the largest squared distance to its nearest chosen point, the lowest
+traversal starts at the lowest ``point_id``, or with a seed at a random
+point of the shard, and repeatedly adds the point with the largest squared distance to its nearest chosen point, the lowest
 ``point_id`` winning ties. It stops after ``m`` picks, or earlier once that
 largest distance is 0, so repeated coordinates are never picked twice. A
 representative's weight is the number of shard rows whose nearest
@@ -79,15 +79,17 @@ def _sq_to(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def traverse(x: np.ndarray, m: int, w: np.ndarray | None = None) -> tuple[list[int], np.ndarray]:
-    """Farthest-first traversal of the rows of ``x`` (already in id order).
+def traverse(
+    x: np.ndarray, m: int, w: np.ndarray | None = None, first: int = 0
+) -> tuple[list[int], np.ndarray]:
+    """Farthest-first traversal of the rows of ``x`` (already in id order) from row ``first``.
 
     Returns the picked row positions in order and, per pick, the number of
     rows nearest to it (or their summed weight ``w``).
     """
     n = x.shape[0]
-    picks = [0]
-    best = _sq_to(x, x[0])
+    picks = [first]
+    best = _sq_to(x, x[first])
     owner = np.zeros(n, dtype=np.int64)
     while len(picks) < m:
         j = int(np.argmax(best))
@@ -120,7 +122,8 @@ def _traverse_shard_fn(m: int, weighted: bool):
             return pa.Table.from_pylist([], schema=_arrow_schema())
         x = _coords_matrix(table.column("coords"), n)
         w = table.column("weight").to_numpy() if weighted else None
-        picks, counts = traverse(x, m, w)
+        # The least draw starts; without a seed all are equal, so the lowest id does.
+        picks, counts = traverse(x, m, w, int(np.argmin(table.column("draw").to_numpy())))
         shard = table.column("shard")[0].as_py()
         ids = table.column("point_id").to_numpy()
         coords = table.column("coords").take(pa.array(picks))
@@ -168,11 +171,19 @@ def plan_shards(sharded: DataFrame, num_shards: int) -> ShardPlan:
 
 
 def _prepare(
-    points: DataFrame, num_shards: int, shard: Column | None, weight: str | None
+    points: DataFrame, num_shards: int, shard: Column | None, weight: str | None, seed: int | None
 ) -> DataFrame:
+    """Checked points with their shard and their draw for the start of it.
+
+    A draw is a hash of the seed, the shard and the point, so it depends on
+    nothing else, and every point of a shard is equally likely to have the least.
+    """
     w = F.lit(1).cast("long") if weight is None else F.col(weight).cast("long")
+    of_shard = shard_column(num_shards, shard)
+    draw = F.lit(0) if seed is None else F.xxhash64(F.lit(seed).cast("long"), of_shard, F.col("point_id"))
     return points.select(
-        shard_column(num_shards, shard).alias("shard"),
+        of_shard.alias("shard"),
+        draw.cast("long").alias("draw"),
         "point_id",
         checked_coords(F.col("coords"), None, "point").alias("coords"),
         w.alias("weight"),
@@ -186,16 +197,19 @@ def weighted_coreset(
     shard: Column | None = None,
     force_distributed: bool = False,
     weight: str | None = None,
+    seed: int | None = None,
 ) -> DataFrame:
     """``shard, center_idx, point_id, coords, weight``: up to ``m``
     farthest-first representatives per shard with their nearest-point counts.
 
     Weights within a shard sum to the shard's row count, or to the shard's
-    total of the ``weight`` column when one is named.
+    total of the ``weight`` column when one is named. With a ``seed``, each
+    shard's traversal starts at a random point of its own; the same seed gives
+    the same rows under any partitioning.
     """
     if m is None or m < 1:
         raise ValueError("m must be >= 1")
-    sharded = _prepare(points, num_shards, shard, weight)
+    sharded = _prepare(points, num_shards, shard, weight, seed)
     plan = plan_shards(sharded, num_shards)
     if plan.largest_shard == 0:
         return points.sparkSession.createDataFrame([], TRAVERSAL_SCHEMA)
@@ -213,9 +227,10 @@ def farthest_first(
     num_shards: int,
     shard: Column | None = None,
     force_distributed: bool = False,
+    seed: int | None = None,
 ) -> DataFrame:
     """``shard, center_idx, point_id, coords``: the farthest-first picks per shard."""
-    return weighted_coreset(points, m, num_shards, shard, force_distributed).drop("weight")
+    return weighted_coreset(points, m, num_shards, shard, force_distributed, seed=seed).drop("weight")
 
 
 def _pick_expr(picks: dict[int, tuple[float, ...]], coords: Column) -> Column:
@@ -247,7 +262,7 @@ def _distributed_coreset(sharded: DataFrame, m: int, dim: int) -> DataFrame:
     spark = sharded.sparkSession
     firsts = (
         sharded.groupBy("shard")
-        .agg(F.min_by(F.struct("point_id", "coords"), F.col("point_id")).alias("first"))
+        .agg(F.min_by(F.struct("point_id", "coords"), F.struct("draw", "point_id")).alias("first"))
         .collect()
     )
     chosen: dict[int, list[tuple[int, tuple[float, ...]]]] = {

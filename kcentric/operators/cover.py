@@ -520,6 +520,14 @@ def weighted_kcenter_outliers(
     )
 
 
+def second_round_table(coreset: DataFrame, m: int) -> DataFrame:
+    """A coreset of up to ``m`` rows a shard as input of the cover, in
+    ``(shard, center_idx)`` order."""
+    # center_idx < m, so shard * m + center_idx is that order.
+    order = F.col("shard").cast("long") * F.lit(m) + F.col("center_idx")
+    return coreset.select(order.alias("_order"), "point_id", "coords", "weight")
+
+
 def kcenter_outliers(
     points: DataFrame,
     k: int,
@@ -527,35 +535,34 @@ def kcenter_outliers(
     num_shards: int,
     shard: Column | None = None,
     force_distributed: bool = False,
+    seed: int | None = None,
+    weight: str | None = None,
 ) -> KCenterResult:
     """Two-round k-center with ``z`` outliers.
 
     Round 1 builds the weighted coreset (``m = k+z+1`` per shard); round 2
     runs the greedy cover on it in ``(shard, center_idx)`` order with the
-    coreset weights, ``alpha = 2`` and the strict boundary.
+    coreset weights, ``alpha = 2`` and the strict boundary. A ``seed`` starts
+    each shard at a random point. With a ``weight`` column, coreset rows weigh
+    the total of their points, and ``z`` is a weight too.
     """
     _check_params(k, z, 2.0, STRICT)
-    spark = points.sparkSession
     m = k + z + 1
     t0 = time.perf_counter()
     coreset = cut_lineage(
-        weighted_coreset(points, m, num_shards, shard, force_distributed=force_distributed)
+        weighted_coreset(
+            points, m, num_shards, shard, force_distributed=force_distributed, weight=weight, seed=seed
+        )
     )
     coreset_rows = coreset.count()
     t1 = time.perf_counter()
-    # center_idx < m, so shard * m + center_idx is the (shard, center_idx) order.
-    table = coreset.select(
-        (F.col("shard").cast("long") * F.lit(m) + F.col("center_idx")).alias("_order"),
-        "point_id",
-        "coords",
-        "weight",
-    )
     centers, guesses = run_cover(
-        table, k, z, 2.0, STRICT, bounded_rows=coreset_rows, force_distributed=force_distributed
+        second_round_table(coreset, m), k, z, 2.0, STRICT,
+        bounded_rows=coreset_rows, force_distributed=force_distributed,
     )
     t2 = time.perf_counter()
     return KCenterResult(
-        _centers_frame(spark, centers),
+        _centers_frame(points.sparkSession, centers),
         guesses,
         k,
         z,

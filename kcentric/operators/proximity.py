@@ -430,6 +430,44 @@ def kcenter_objective(points: DataFrame, centers, z: int) -> DataFrame:
     return kth_largest_distance(assign_nearest(points.select("point_id", "coords"), centers), z)
 
 
+def _farthest_batches(sets: list[np.ndarray], dim: int, count: int):
+    """Arrow function giving the ``count`` largest nearest-center distances of
+    each batch to each center set."""
+
+    def run(batches):
+        for batch in batches:
+            x = [batch.column(f"_x{i}").to_numpy(zero_copy_only=False) for i in range(dim)]
+            for number, centers in enumerate(sets):
+                dist = np.full(batch.num_rows, np.inf)
+                for center in centers:
+                    dist = np.minimum(dist, _squared(x, center))
+                if count < len(dist):
+                    dist = np.partition(dist, -count)[-count:]
+                numbers = pa.array(np.full(len(dist), number, np.int32))
+                yield pa.RecordBatch.from_arrays([numbers, pa.array(np.sqrt(dist))], ["set", "dist"])
+
+    return run
+
+
+def kcenter_objectives(points: DataFrame, center_sets: Sequence, z: int) -> list[float]:
+    """The objective of each of several center sets, all from one pass over the points.
+
+    Budgets too large to gather in one place take one pass a set.
+    """
+    sets = [center_list(centers) for centers in center_sets]
+    if z + 1 > ONE_TASK_TOP:
+        return [kcenter_objective(points, cl, z).first()["objective"] for cl in sets]
+    base, _ = with_coordinates(points.select("coords"), F.col("coords"), sets[0].dim)
+    arrays = [np.array([c for _, c in cl.items]) for cl in sets]
+    far = base.drop("coords").mapInArrow(_farthest_batches(arrays, sets[0].dim, z + 1), "set int, dist double")
+    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("dist")))
+    last = far.withColumn("place", place).where(F.col("place") <= z + 1).where(F.col("place") == z + 1)
+    found = {r["set"]: r["dist"] for r in last.collect()}  # one row a set
+    if len(found) < len(sets):
+        raise ValueError(f"the objective needs more than z={z} points")
+    return [found[number] for number in range(len(sets))]
+
+
 def objective_by_outlier_budget(points: DataFrame, centers, max_z: int) -> DataFrame:
     """``z, objective`` for every budget ``z = 0..max_z`` below the point count."""
     if max_z is None or max_z < 0:

@@ -29,6 +29,7 @@ from kcentric.operators.proximity import (
     kcenter_objective,
     uniform_dimension,
 )
+from kcentric.operators.restarts import kcenter_random_restarts
 from kcentric.session import new_work_dir
 from kcentric.sources.feeds import quarantine_point_feed
 from kcentric.sources.tables import clustering_runs, invoice_lines, point_feed, point_sets
@@ -153,6 +154,20 @@ def kcenter_outliers_job(
     return result.centers
 
 
+def kcenter_random_restarts_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = DATASET,
+    k: int = K,
+    z: int = Z,
+    num_shards: int = SHARDS,
+    restarts: int = 5,
+    seed: int = 1,
+) -> DataFrame:
+    """Two-round k-center with ``z`` outliers from several random starts, scored."""
+    return kcenter_random_restarts(point_sets(spark, tables_dir, dataset), k, z, num_shards, restarts, seed)
+
+
 def kcenter_report_job(
     spark: SparkSession,
     tables_dir: str,
