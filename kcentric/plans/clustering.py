@@ -26,13 +26,17 @@ from kcentric.operators import reports as rp
 from kcentric.operators.proximity import (
     assign_nearest,
     center_list,
+    cluster_profile,
     kcenter_objective,
     uniform_dimension,
+    weighted_kcenter_objective,
 )
+from kcentric.operators.refresh import objective_lower_bounds, refresh_centers
 from kcentric.operators.restarts import kcenter_random_restarts
-from kcentric.session import new_work_dir
-from kcentric.sources.feeds import quarantine_point_feed
-from kcentric.sources.tables import clustering_runs, invoice_lines, point_feed, point_sets
+from kcentric.session import new_work_dir, shared_dir
+from kcentric.sources.feeds import quarantine_point_feed, quarantine_weighted_point_feed
+from kcentric.sources.ingest import first_arrivals, ingest_point_feed, with_arrival_number
+from kcentric.sources.tables import clustering_runs, invoice_lines, point_feed, point_sets, read_table
 
 log = logging.getLogger("kcentric")
 
@@ -168,6 +172,82 @@ def kcenter_random_restarts_job(
     return kcenter_random_restarts(point_sets(spark, tables_dir, dataset), k, z, num_shards, restarts, seed)
 
 
+def kcenter_refresh_with_arrivals_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = DATASET,
+    k: int = K,
+    z: int = Z,
+    num_shards: int = SHARDS,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Centers over a dataset and its newly arrived points.
+
+    The coreset of the dataset is kept in ``store_dir`` (by default a folder of the
+    session's shared storage), where later runs find it.
+    """
+    feed = read_table(spark, tables_dir, "point_feed")
+    arrivals = ingest_point_feed(spark, feed, new_work_dir(spark, "refresh-arrivals"))
+    store = store_dir or os.path.join(shared_dir(spark), "kcentric-coresets", dataset)
+    history = point_sets(spark, tables_dir, dataset)
+    return refresh_centers(history, arrivals.where(F.col("dataset") == F.lit(dataset)), k, z, num_shards, store)
+
+
+def kcenter_optimality_gap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each configured run's objective can be from the best possible one:
+    ``run_id, objective, lower_bound, gap``.
+
+    Runs on one dataset share the traversal behind their lower bounds.
+    """
+    sizes: dict[str, set[int]] = {}
+    for run in clustering_runs(spark, tables_dir).select("dataset", "k", "z").distinct().collect():
+        sizes.setdefault(run["dataset"], set()).add(run["k"] + run["z"] + 1)
+    bounds = {name: objective_lower_bounds(point_sets(spark, tables_dir, name), sorted(wanted)) for name, wanted in sizes.items()}
+    rows = []
+    for run in kcenter_scaling_experiment_job(spark, tables_dir).collect():
+        bound = bounds[run["dataset"]][run["k"] + run["z"] + 1]
+        rows.append((run["run_id"], run["objective"], bound, run["objective"] / bound if bound else None))
+    return spark.createDataFrame(rows, "run_id bigint, objective double, lower_bound double, gap double")
+
+
+def weighted_feed_kcenter(points: DataFrame, k: int, z: int, num_shards: int) -> DataFrame:
+    """Two-round k-center over weighted feed lines (``point_id, file_name, line_no,
+    coords, weight``), with outliers of at most the weight ``z`` in all."""
+    result = cv.kcenter_outliers(points, k, z, num_shards, weight="weight")
+    centers = center_list(result.centers)
+    objective = weighted_kcenter_objective(points, centers, z).first()["objective"]
+    weights = cluster_profile(points, centers).select("center_idx", F.col("total_weight").alias("cluster_weight"))
+    lines = points.select("point_id", "file_name", "line_no")
+    named = lines.join(F.broadcast(result.centers), "point_id")  # k rows
+    return named.join(F.broadcast(weights), "center_idx").select(
+        "center_idx", "file_name", "line_no", "coords", "cluster_weight", F.lit(objective).alias("objective")
+    )
+
+
+def weighted_feed_kcenter_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = DATASET,
+    k: int = K,
+    z: int = Z,
+    num_shards: int = SHARDS,
+) -> DataFrame:
+    """Load the weighted point files of measuring sites and cluster one dataset's points.
+
+    Valid points are written to one table and bad lines, with their text and the
+    reason, to another.
+    """
+    feed = first_arrivals(read_table(spark, tables_dir, "weighted_point_feed"))
+    checked = quarantine_weighted_point_feed(feed)
+    target = new_work_dir(spark, "weighted-feed")
+    bad = checked.where(F.col("reason").isNotNull()).drop("coords", "weight")
+    bad.write.parquet(os.path.join(target, "quarantine"))
+    valid = with_arrival_number(checked.where(F.col("reason").isNull())).withColumnRenamed("number", "point_id")
+    valid.drop("value", "reason").write.partitionBy("dataset").parquet(os.path.join(target, "points"))
+    points = spark.read.parquet(os.path.join(target, "points")).where(F.col("dataset") == F.lit(dataset))
+    return weighted_feed_kcenter(points, k, z, num_shards)
+
+
 def kcenter_report_job(
     spark: SparkSession,
     tables_dir: str,

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kcentric.operators import balls, proximity as px
+from kcentric.operators.reports import outlier_flags
 from kcentric.sources.tables import cluster_centers, point_sets
 
 DATASET = "grid2d"
@@ -35,6 +36,15 @@ def nearest_center_job(
     return px.nearest_center(*_inputs(spark, tables_dir, dataset, center_set))
 
 
+def kcenter_assignments_for_centers_job(
+    spark: SparkSession, tables_dir: str, dataset: str = DATASET, center_set: str = CENTER_SET, z: int = 200
+) -> DataFrame:
+    """Each point's closest center of a stored set, and whether it is one of the
+    ``z`` outliers; no centers are fitted."""
+    nearest = px.nearest_center(*_inputs(spark, tables_dir, dataset, center_set))
+    return outlier_flags(nearest, z).select("point_id", "center_idx", "dist", "is_outlier")
+
+
 def center_weights_job(
     spark: SparkSession, tables_dir: str, dataset: str = DATASET, center_set: str = CENTER_SET
 ) -> DataFrame:
@@ -216,6 +226,11 @@ POINT_DISTANCES_SQL = _GRID_DISTANCES + "SELECT point_id, center_idx, sq_dist, d
 
 NEAREST_CENTER_SQL = _GRID_DISTANCES + "SELECT point_id, center_idx, dist FROM nearest"
 
+KCENTER_ASSIGNMENTS_FOR_CENTERS_SQL = _GRID_DISTANCES + """
+SELECT point_id, center_idx, dist, ROW_NUMBER() OVER (ORDER BY dist DESC, point_id) <= 200 AS is_outlier
+FROM nearest
+"""
+
 CENTER_WEIGHTS_SQL = _GRID_DISTANCES + """
 SELECT c.center_idx, COUNT(n.point_id) AS weight
 FROM c LEFT JOIN (

@@ -149,9 +149,9 @@ def quarantine_invoice_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def point_dataset(file_name: Column) -> Column:
-    """The dataset of a point file: the path segment after ``drop/``."""
-    return F.regexp_extract(file_name, r"(?:^|/)drop/([^/]+)/", 1)
+def point_dataset(file_name: Column, folder: str = "drop") -> Column:
+    """The dataset of a point file: the path segment after ``folder``."""
+    return F.regexp_extract(file_name, rf"(?:^|/){folder}/([^/]+)/", 1)
 
 
 def _point_fields(value: Column) -> Column:
@@ -219,6 +219,30 @@ def quarantine_point_feed(
     )
 
 
+def quarantine_weighted_point_feed(
+    feed: DataFrame, dimensions: dict[str, int] | None = None
+) -> DataFrame:
+    """``feed`` plus ``dataset, reason, coords, weight`` for every line, whose last
+    field is the weight of the point before it.
+
+    The reasons are those of :func:`point_line_reason`, after ``weight`` for a last
+    field that, spaces ignored, is no whole number of at least 1 in digits.
+    """
+    fields = _point_fields(F.col("value"))
+    before, last = F.slice(fields, 1, F.greatest(F.size(fields) - 1, F.lit(0))), F.element_at(fields, -1)
+    weight = F.when(last.rlike(r"^[0-9]+\z"), last.try_cast("bigint"))
+    dim = _dimension_of(F.col("dataset"), dimensions or POINT_DIMENSIONS)
+    reason = (
+        F.when(F.col("value") == F.lit(""), F.lit("blank"))
+        .when(F.coalesce(weight, F.lit(0)) < 1, F.lit("weight"))
+        .when(~_all_numbers(before), F.lit("number"))
+        .when(F.coalesce(F.size(before) != dim, F.lit(True)), F.lit("dimension"))
+    )
+    labelled = feed.withColumn("dataset", point_dataset(F.col("file_name"), "weighted")).withColumn("reason", reason)
+    good = F.col("reason").isNull()
+    return labelled.withColumn("coords", F.when(good, _coords(before))).withColumn("weight", F.when(good, weight))
+
+
 def read_points(lines: DataFrame, file_name: str | None = None) -> DataFrame:
     """``point_id, coords`` for every line of one point file, ``point_id`` being
     the 0-based line number.

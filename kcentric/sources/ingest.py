@@ -30,7 +30,8 @@ from kcentric.sources.tables import TRANSACTION_FIELDS
 FILES_PER_CHUNK = 500
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table in ``path``, or None where none was written."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -40,7 +41,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _log(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    return _read_or_none(spark, os.path.join(target_dir, "files"))
+    return read_or_none(spark, os.path.join(target_dir, "files"))
 
 
 def _finished_lines(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -136,48 +137,46 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _point_rows(chunk: DataFrame, start_ids: dict[str, int]) -> DataFrame:
-    """Valid and bad point lines of a chunk; valid ones numbered per dataset in
-    ``(received_at, file_name, line_no)`` order after ``start_ids``.
+def with_arrival_number(lines: DataFrame) -> DataFrame:
+    """``lines`` plus ``number``, the place of each (from 0) among the lines of its
+    dataset in ``(received_at, file_name, line_no)`` order.
 
-    Numbering avoids a window over a whole dataset: valid lines are counted
-    per segment, the lines of one file that arrived at one time (one row per
+    Numbering avoids a window over a whole dataset: lines are counted per
+    segment, the lines of one file that arrived at one time (one row per
     segment), running totals over segments in ``(received_at, file_name)``
-    order give each segment's first id, and a window inside each segment
+    order give each segment's first number, and a window inside each segment
     numbers its lines.
     """
-    checked = quarantine_point_feed(chunk.drop("received_at")).join(
-        chunk.select("file_name", "line_no", "received_at", "value"), ["file_name", "line_no"]
-    )
-    valid = checked.where(F.col("reason").isNull())
-    per_file = valid.groupBy("dataset", "received_at", "file_name").agg(F.count(F.lit(1)).alias("_n"))
+    segment = ["dataset", "received_at", "file_name"]
+    per_file = lines.groupBy(*segment).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("dataset").orderBy("received_at", "file_name").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    offsets = per_file.select(*segment, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("file_name", "received_at").orderBy("line_no")
+    numbered = lines.join(offsets, segment)
+    return numbered.withColumn("number", F.col("_offset") + F.row_number().over(within) - 1).drop("_offset")
+
+
+def _point_rows(chunk: DataFrame, start_ids: dict[str, int]) -> DataFrame:
+    """Valid and bad point lines of a chunk; valid ones numbered per dataset in
+    order of arrival after ``start_ids``."""
+    checked = quarantine_point_feed(chunk.drop("received_at")).join(
+        chunk.select("file_name", "line_no", "received_at", "value"), ["file_name", "line_no"]
+    )
     base = F.lit(0).cast("long")
     for name, first in start_ids.items():
         base = F.when(F.col("dataset") == F.lit(name), F.lit(first).cast("long")).otherwise(base)
-    offsets = per_file.select(
-        "dataset",
-        "received_at",
+    numbered = with_arrival_number(checked.where(F.col("reason").isNull())).select(
         "file_name",
-        (base + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"),
-    )
-    within = Window.partitionBy("file_name", "received_at").orderBy("line_no")
-    numbered = (
-        valid.join(offsets, ["dataset", "received_at", "file_name"])
-        .withColumn("point_id", F.col("_offset") + F.row_number().over(within) - 1)
-        .select(
-            "file_name",
-            "line_no",
-            "received_at",
-            "dataset",
-            F.lit(None).cast("string").alias("reason"),
-            F.lit(None).cast("string").alias("value"),
-            F.col("point_id").cast("long"),
-            "coords",
-            F.lit("valid").alias("kind"),
-        )
+        "line_no",
+        "received_at",
+        "dataset",
+        F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("value"),
+        (base + F.col("number")).cast("long").alias("point_id"),
+        "coords",
+        F.lit("valid").alias("kind"),
     )
     bad = checked.where(F.col("reason").isNotNull()).select(
         "file_name",

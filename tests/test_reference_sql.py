@@ -69,6 +69,10 @@ CASES = {
     ),
     "point_distances": (proximity.point_distances_job, proximity.POINT_DISTANCES_SQL),
     "nearest_center": (proximity.nearest_center_job, proximity.NEAREST_CENTER_SQL),
+    "kcenter_assignments_for_centers": (
+        proximity.kcenter_assignments_for_centers_job,
+        proximity.KCENTER_ASSIGNMENTS_FOR_CENTERS_SQL,
+    ),
     "center_weights": (proximity.center_weights_job, proximity.CENTER_WEIGHTS_SQL),
     "cluster_profile": (proximity.cluster_profile_job, proximity.CLUSTER_PROFILE_SQL),
     "farthest_points": (proximity.farthest_points_job, proximity.FARTHEST_POINTS_SQL),
