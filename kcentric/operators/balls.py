@@ -1,8 +1,12 @@
-"""Weight within a radius of every point: a range self-join on a grid.
+"""Weight within a radius of every point.
 
 ``ball_weights`` needs, for every point ``p``, the weight of all points
-``q`` with ``dist(p, q) <= R``. Comparing all pairs is quadratic. Here the
-first (up to) three coordinates are cut into cells a little wider than
+``q`` with ``dist(p, q) <= R``. Comparing all pairs is quadratic. For a
+whole dataset, :mod:`kcentric.operators.ball_tree` finds it with trees of
+boxes over all coordinates.
+
+``weight_within`` is a range join on a grid, for the many small changes of
+the distributed cover and for ``R = 0``. The first (up to) three coordinates are cut into cells a little wider than
 ``R``. Two points within ``R`` of each other differ by at most ``R`` in
 every coordinate, so they lie in the same or neighbouring cells. Each point
 is copied to the neighbouring cell keys and equi-joined with the points
@@ -35,6 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kcentric.functions.distance import sq_dist_expr
+from kcentric.operators.ball_tree import ball_weights_by_tree
 from kcentric.operators.proximity import uniform_dimension
 
 # Cells are this much wider than the radius, so that rounding in x / width
@@ -156,7 +161,10 @@ def ball_weights(points: DataFrame, radius: float, weight_col: str = "weight") -
         raise ValueError("radius must be >= 0")
     dim = uniform_dimension(points)
     base = points.select("point_id", "coords", F.col(weight_col).alias("weight"))
-    found = weight_within(base, base, radius, dim)
+    if radius == 0:
+        found = weight_within(base, base, radius, dim)
+    else:
+        found = ball_weights_by_tree(base, float(radius), dim)
     ids = points.select("point_id")
     return ids.join(found, "point_id", "left").select(
         "point_id", F.coalesce("ball_weight", F.lit(0)).cast("long").alias("ball_weight")

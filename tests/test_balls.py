@@ -1,13 +1,14 @@
-"""Ball weights on the cell grid equal a brute-force count over all pairs."""
+"""Ball weights from trees of boxes and on the cell grid equal a brute-force count over all pairs."""
 
 from __future__ import annotations
 
 import math
 import random
 
+import numpy as np
 import pytest
 
-from kcentric.operators import balls
+from kcentric.operators import ball_tree, balls
 
 
 def _frame(spark, pts, weights):
@@ -64,3 +65,29 @@ def test_weight_within_both_layouts(spark, explode):
     found = balls.weight_within(df, df, 1.0, 2, explode=explode).collect()
     want = {k: v for k, v in _brute(pts, weights, 1.0).items() if v > 0}
     assert {r["point_id"]: r["ball_weight"] for r in found} == want
+
+
+@pytest.mark.parametrize("dim", [1, 3, 7])
+def test_many_small_tiles_equal_brute_force(spark, monkeypatch, dim):
+    for name, value in {"TILE_ROWS": 20, "LEAF_ROWS": 4, "BALLS_AT_ONCE": 50, "MOST_PAIRS": 64, "SAMPLE_ROWS": 150}.items():
+        monkeypatch.setattr(ball_tree, name, value)
+    pts = _points(dim, dim) + [[2.0] * dim] * 200  # a third of the rows in one place
+    weights = [i % 4 for i in range(len(pts))]
+    found = balls.ball_weights(_frame(spark, pts, weights), 1.0).collect()
+    assert {r["point_id"]: r["ball_weight"] for r in found} == _brute(pts, weights, 1.0)
+
+
+def test_boxes_spare_most_comparisons():
+    x = np.random.default_rng(3).normal(size=(4000, 3))
+    tree = ball_tree.BoxTree(x, 32)
+    leaves = [x[rows] for rows in tree.leaves]
+    tree.measure(np.array([o.min(0) for o in leaves]), np.array([o.max(0) for o in leaves]), np.array([len(o) for o in leaves]))
+    assert sorted(np.concatenate(tree.leaves)) == list(range(4000))
+    assert all((tree.leaf_of(own) == leaf).all() for leaf, own in enumerate(leaves))
+    held = np.zeros(4000, np.int64)
+    compared = sum(len(balls) * len(tree.leaves[leaf]) for leaf, balls in tree.walk(x, 1.0, held))
+    assert compared < 4000 * 4000 / 4 and held.sum() > 0
+
+
+def test_no_points_have_no_balls(spark):
+    assert ball_tree.ball_weights_by_tree(_frame(spark, [[1.0]], [1]).limit(0), 1.0, 1).count() == 0
