@@ -3,8 +3,9 @@
 A span starts at every sentence and takes in the next ones until it holds at
 least two sentences and a least number of words; another ends at every sentence
 and takes in the ones before in the same way. Spans are hashed, equal ones
-meet in one global join, and every sentence covered by a repeated span goes,
-unless the span is the first of its kind (by document id, then position).
+meet in one global exchange, and every sentence covered by a repeated span goes,
+unless the span is the first of its kind (by document id, then position). Where one
+task holds a span several times, only its first place there can be the first of all.
 
 Sentences end at a full stop, question or exclamation mark or at a line break.
 Where a window of words has no such end, it is cut before its word of least
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kcentric.llm.frames import free_name
@@ -30,12 +32,12 @@ from kcentric.llm.hashing import (
     runs_within_rows,
     text_blocks,
 )
-from kcentric.session import cut_lineage
 from kcentric.sources.tables import read_table
 
 SPAN_SENTENCES = 2  # at least
 SPAN_WORDS = 20  # at least
 WINDOW_WORDS = 8  # every so many words hold a cut; up to 11, passages of over 50 words share a span
+ROWS_AT_ONCE = 100_000  # spans handed over together
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 
 
@@ -62,36 +64,70 @@ def find_sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return words, np.flatnonzero(begins), np.append(starts, offsets[-1])
 
 
+def _slide(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All spans of a block of texts: row, hash, and first and last byte in the row's text."""
+    words, first, at = find_sentences(data, offsets)
+    begin = np.arange(len(first) - 1)
+    end = np.maximum(begin + SPAN_SENTENCES, np.searchsorted(first, first[:-1] + SPAN_WORDS))
+    owner = np.searchsorted(offsets, at[first[:-1]], side="right") - 1
+    opens, closes = np.searchsorted(owner, owner), np.searchsorted(owner, owner, side="right")
+    short = (begin == opens) & (end > closes) & (closes - opens >= SPAN_SENTENCES)
+    end[short] = closes[short]  # a short document is one span
+    fits = end <= closes
+    back = np.searchsorted(first, first[1:] - SPAN_WORDS, side="right") - 1
+    back = np.minimum(begin + 1 - SPAN_SENTENCES, back)
+    holds = back >= opens
+    both = [np.append(begin[fits], back[holds]), np.append(end[fits], begin[holds] + 1)]
+    begin, end = np.unique(both, axis=1)
+    owner = owner[begin]
+    span = hash_runs(words, first[begin], first[end]).view(np.int64)
+    stop = np.minimum(at[first[end]], offsets[owner + 1])
+    return owner, span, at[first[begin]] - offsets[owner], stop - offsets[owner]
+
+
+def _repeats(batch: pa.RecordBatch, row: np.ndarray, span: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether an earlier place in the same batch holds the same span."""
+    keys = [("doc_id", "ascending"), ("text_key", "ascending")]
+    rank = np.empty(batch.num_rows, np.int64)
+    rank[pc.sort_indices(batch, sort_keys=keys, null_placement="at_start")] = np.arange(batch.num_rows)
+    order = np.lexsort((place, rank[row], span))
+    opens = np.append(True, span[order][1:] != span[order][:-1])[: len(order)]
+    first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+    doc = pc.fill_null(batch["doc_id"].dictionary_encode().indices, -1).to_numpy(zero_copy_only=False)
+    text = batch["text_key"].to_numpy()
+    here, there = row[order], row[first]  # rows that repeat both id and text are one document
+    later = np.empty(len(order), bool)
+    later[order] = (place[order] != place[first]) | (doc[here] != doc[there]) | (text[here] != text[there])
+    return later
+
+
 def _spans(texts: DataFrame) -> DataFrame:
-    """``doc_id, text_key, span, start, end``: hash and byte range of every span."""
+    """``doc_id, text_key, span, place, later`` of every span: its hash, its byte range
+    (the first byte times 2**32 plus the end), and whether it is known to repeat an
+    earlier one."""
+    names = ["doc_id", "text_key", "span", "place", "later"]
 
     def slide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_blocks(batch.column(2)):
-                words, first, at = find_sentences(data, offsets)
-                begin = np.arange(len(first) - 1)
-                end = np.maximum(begin + SPAN_SENTENCES, np.searchsorted(first, first[:-1] + SPAN_WORDS))
-                owner = np.searchsorted(offsets, at[first[:-1]], side="right") - 1
-                fits = end <= np.searchsorted(owner, owner, side="right")  # end of the document's sentences
-                back = np.searchsorted(first, first[1:] - SPAN_WORDS, side="right") - 1
-                back = np.minimum(begin + 1 - SPAN_SENTENCES, back)
-                holds = back >= np.searchsorted(owner, owner)  # start of the document's sentences
-                both = [np.append(begin[fits], back[holds]), np.append(end[fits], begin[holds] + 1)]
-                begin, end = np.unique(both, axis=1)
-                owner = owner[begin]
-                span = hash_runs(words, first[begin], first[end]).view(np.int64)
-                stop = np.minimum(at[first[end]], offsets[owner + 1])
-                taken = pa.array(owner + rows.start)
-                columns = [batch.column(0).take(taken), batch.column(1).take(taken), pa.array(span)]
-                columns += [pa.array(at[first[begin]] - offsets[owner]), pa.array(stop - offsets[owner])]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_key", "span", "start", "end"])
+            found = [(rows.start, *_slide(data, offsets)) for rows, data, offsets in text_blocks(batch.column(2))]
+            if not found:
+                continue
+            row = np.concatenate([start + owner for start, owner, *_ in found])
+            span = np.concatenate([span for _, _, span, *_ in found])
+            place = np.concatenate([(begin << 32) + end for *_, begin, end in found])
+            later = _repeats(batch, row, span, place)
+            for some in np.array_split(np.arange(len(row)), 1 + len(row) // ROWS_AT_ONCE):
+                taken = pa.array(row[some])
+                columns = [batch.column(0).take(taken), batch.column(1).take(taken)]
+                columns += [pa.array(span[some]), pa.array(place[some]), pa.array(later[some])]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(slide, f"doc_id {id_type}, text_key long, span long, start long, end long")
+    return texts.mapInArrow(slide, f"doc_id {id_type}, text_key long, span long, place long, later boolean")
 
 
 def _cut(texts: DataFrame) -> DataFrame:
-    """Cut the byte ranges ``cuts`` out of ``text``."""
+    """Cut the byte ranges ``cuts``, packed as places, out of ``text``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +138,7 @@ def _cut(texts: DataFrame) -> DataFrame:
                     removed.append(0)
                     continue
                 raw, kept, done = text.encode(), [], 0
-                for start, end in sorted((c["start"], c["end"]) for c in cuts):
+                for start, end in sorted((cut >> 32, cut & 0xFFFFFFFF) for cut in cuts):
                     kept.append(raw[done : max(done, start)])
                     done = max(done, end)
                 kept = b"".join([*kept, raw[done:]])
@@ -120,18 +156,17 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Columns: ``doc_id, text, removed_bytes``. A document may repeat itself: then
     the later span goes. A sentence goes with the white space up to the next
-    one. Rows that repeat both id and text count as one document and come out
-    alike. Rows without an id come before all others. Null texts stay null, and
-    texts shorter than a span stay as they are.
+    one. A document of several sentences but fewer words than a span is one span. Rows that repeat both id and text count as one document and come out
+    alike. Rows without an id come before all others. Null texts stay null,
+    and texts of one sentence stay as they are. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     texts = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    spans = _spans(texts)
-    place = F.struct("doc_id", "start", "text_key")
-    repeated = spans.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = cut_lineage(repeated.where("first <> last").select("span", "first"))
-    later = spans.join(repeated, "span").where(~place.eqNullSafe(F.col("first")))
-    cuts = later.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+    # Spans known to repeat need not meet the others, so a common one is no large group.
+    apart = F.when(F.col("later"), F.xxhash64("doc_id", "text_key", "place")).otherwise(0)
+    alike = Window.partitionBy("span", "apart").orderBy("doc_id", "text_key", "place")
+    spans = _spans(texts).withColumn("apart", apart).withColumn("rank", F.rank().over(alike))
+    cuts = spans.where("later OR rank > 1").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("cuts"))
     own, key = free_name(texts, "cut_id"), free_name(texts, "cut_key")
     cuts = cuts.withColumnsRenamed({"doc_id": own, "text_key": key})
     same = F.col("doc_id").eqNullSafe(F.col(own)) & (F.col("text_key") == F.col(key))

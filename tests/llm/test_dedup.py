@@ -237,3 +237,35 @@ def test_odd_tables_run(spark, odd_dir):
         sentence_spans.drop_repeated_spans_job,
     ):
         assert job(spark, odd_dir).agg(F.count("*")).first()[0] == n
+
+
+def test_repeated_spans_match_a_plain_search(spark):
+    """Made-up texts of short sentences, with rows that share an id, a text or both."""
+    rng = random.Random(8)
+    sentences = [" ".join(rng.choices("red blue old new fox hen ran sat".split(), k=rng.randint(3, 7))) + "." for _ in range(60)]
+    rows = [(rng.randint(0, 40) or None, " ".join(rng.choices(sentences, k=rng.randint(0, 9)))) for _ in range(150)]
+    rows += [(70, "So it is. Yes."), (71, "So it  is. yes."), (72, "Alone."), (73, "Alone."), (74, None), (75, "")] + rows[:5]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    runs, parts = collections.defaultdict(list), {}
+    key = {(r.doc_id, r.text): r.k for r in docs.withColumn("k", F.xxhash64("text")).collect()}
+    for doc_id, text in set(rows):
+        own = parts[doc_id, text] = re.findall(r"[^.]+\.\s*", text or "")
+        size = [len(s.split()) for s in own]
+        for i in range(len(own)):
+            for found in (
+                next((range(i, j) for j in range(i + 2, len(own) + 1) if sum(size[i:j]) >= 20), None),
+                next((range(j, i + 1) for j in range(i - 1, -1, -1) if sum(size[j : i + 1]) >= 20), None),
+                range(len(own)) if i == 0 and len(own) > 1 and sum(size) < 20 else None,
+            ):
+                if found:
+                    words = " ".join("".join(own[s] for s in found).lower().split())
+                    runs[words].append(((doc_id is not None, doc_id or 0, key[doc_id, text], found[0]), (doc_id, text), found))
+    gone = collections.defaultdict(set)
+    for places in runs.values():
+        for place, doc, found in places:
+            if place != min(p for p, *_ in places):
+                gone[doc].update(found)
+    expected = [(i, t if t is None else "".join(s for n, s in enumerate(parts[i, t]) if n not in gone[i, t])) for i, t in rows]
+    for partitions in (1, 6):
+        found = sentence_spans.drop_repeated_spans(docs.repartition(partitions)).select("doc_id", "text").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
