@@ -12,20 +12,28 @@ Everything is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kcentric.session import cut_lineage
+from kcentric.llm.frames import store
+from kcentric.session import new_work_dir
 from kcentric.sources.tables import read_table
 
 PERCENT = 80  # least Jaccard similarity
-RARITY_BUCKETS = 1 << 17  # words are counted by hash; the order only has to be the same for all
+RARITY_BUCKETS = 1 << 17  # a power of two; words are counted by hash, as the order only has to be the same for all
+
+
+def _split_words(line: Column) -> Column:
+    """The words of a line in lower case, with empty strings between neighbouring breaks."""
+    return F.split(F.regexp_replace(F.lower(line), r"[\x09-\x0D]", " "), " ")
 
 
 def _words(line: Column) -> Column:
     """Distinct hashed words of a line, in lower case."""
-    words = F.array_remove(F.split(F.lower(line), r"[\x20\x09-\x0D]+"), "")
-    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    hashes = F.array_distinct(F.transform(_split_words(line), lambda w: F.xxhash64(w)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def _least_shared(a: Column, b: Column, percent: int) -> Column:
@@ -38,20 +46,34 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _rarity(sets: DataFrame) -> Column:
-    """Maps a word hash to how often its bucket occurs, as a constant in the plan."""
-    bucket = F.pmod("word", F.lit(RARITY_BUCKETS)).alias("bucket")
-    counts = sets.select(F.explode("words").alias("word")).groupBy(bucket).count().collect()
-    table = [0] * RARITY_BUCKETS
-    for row in counts:
-        table[row["bucket"]] = row["count"]
-    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
+def _by_rarity(lines: DataFrame) -> Callable[[Column], Column]:
+    """A one-to-one change of word hashes after which rare words have the smallest numbers.
+
+    The low bits of a hash name its bucket. They are replaced by the bucket's
+    place in the order of how many words all lines have in it, as the highest bits.
+    """
+    words = lines.select(F.explode(_split_words(F.col("line"))).alias("word")).where("word != ''")
+    low_bits = F.lit(RARITY_BUCKETS - 1).cast("long")
+    bucket = F.xxhash64("word").bitwiseAND(low_bits).alias("bucket")
+    counts = {row["bucket"]: row["count"] for row in words.groupBy(bucket).count().collect()}
+    ranks = [0] * RARITY_BUCKETS
+    for rank, place in enumerate(sorted(range(RARITY_BUCKETS), key=lambda b: counts.get(b, 0))):
+        ranks[place] = rank - RARITY_BUCKETS // 2
+    table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<long>")
+    bits = RARITY_BUCKETS.bit_length() - 1
+
+    def change(word: Column) -> Column:
+        rank = F.get(table, word.bitwiseAND(low_bits).cast("int"))
+        return F.shiftleft(rank, 64 - bits).bitwiseOR(F.shiftrightunsigned(word, bits))
+
+    return change
 
 
 def _parities(words: Column) -> Column:
     """64 bits: whether an odd number of words falls on each. Two sets differ in
     at least as many words as their parities differ in bits."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(w, F.lit(64)).cast("int"))
+    low_bits = F.lit(63).cast("long")
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(low_bits).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
@@ -62,28 +84,30 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     distinct set of words is joined once, for the earliest line that has it.
     Sets too small to be similar to any other set are only matched when equal.
     """
-    sets = lines.select("place", F.sort_array(_words(F.col("line"))).alias("words"))
-    sets = sets.where(F.size("words") > 0)
+    folder = new_work_dir(lines.sparkSession, "similar-lines")
+    # a condition on the words themselves would have them split once more
+    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    by_rarity = _by_rarity(lines)
+    sets = lines.select("place", F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
     n = F.size("words")
     joins = n * 100 >= (n + 1) * percent  # the most similar other set has one word more
-    counts = _rarity(sets.where(joins))
-    rank = lambda w: F.struct(F.get(counts, F.pmod(w, F.lit(RARITY_BUCKETS)).cast("int")).alias("n"), w.alias("word"))
-    rare = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    keyed = sets.select(
+    prefix = F.when(joins, n - F.ceil(n * percent / 100) + 1).otherwise(0).cast("int")
+    sets = sets.select(
         F.xxhash64("words").alias("a"),
         F.xxhash64(F.lit(1), "words").alias("b"),
         "place",
         n.alias("n"),
         _parities(F.col("words")).alias("bits"),
-        F.when(joins, rare["word"]).otherwise(F.array().cast("array<long>")).alias("prefix"),
+        F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
+    sets = store(sets, f"{folder}/sets.parquet")
     key = ["a", "b"]
-    first = keyed.groupBy(*key).agg(
+    first = sets.groupBy(*key).agg(
         F.min("place").alias("place"),
         F.max("place").alias("last"),
         *[F.first(c).alias(c) for c in ("n", "bits", "prefix")],
     )
-    first = cut_lineage(first.withColumn("id", F.monotonically_increasing_id()))
+    first = store(first.withColumn("id", F.monotonically_increasing_id()), f"{folder}/first.parquet")
 
     tokens = first.select("id", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     x, y = tokens.alias("x"), tokens.alias("y")
@@ -96,24 +120,25 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
         & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= least)
         & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= F.col("x.n") + F.col("y.n") - 2 * least),
     )
-    pairs = cut_lineage(pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct())
+    pairs = store(pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct(), f"{folder}/pairs.parquet")
 
     paired = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    texts = first.select("id", "place").join(paired, "id", "left_semi").join(lines, "place")
-    texts = cut_lineage(texts.select("id", "place", "line"))
+    places = first.select("id", "place").join(paired, "id", "left_semi")
+    whole = places.join(lines, "place").select("id", "place", _words(F.col("line")).alias("words"))
+    whole = store(whole, f"{folder}/whole.parquet")
     held = pairs
     for side in ("x", "y"):
-        held = held.join(texts.select(F.col("id").alias(side), F.struct("place", "line").alias(f"{side}_line")), side)
-    both = F.size(F.array_intersect(_words(F.col("x_line.line")), _words(F.col("y_line.line"))))
-    either = F.size(_words(F.col("x_line.line"))) + F.size(_words(F.col("y_line.line"))) - both
-    later = F.when(F.col("x_line.place") > F.col("y_line.place"), F.col("x")).otherwise(F.col("y"))
-    near = cut_lineage(held.where(both * 100 >= either * percent).select(later.alias("id")).distinct())
+        held = held.join(whole.select(F.col("id").alias(side), F.struct("place", "words").alias(f"{side}_set")), side)
+    both = F.size(F.array_intersect("x_set.words", "y_set.words"))
+    either = F.size("x_set.words") + F.size("y_set.words") - both
+    later = F.when(F.col("x_set.place") > F.col("y_set.place"), F.col("x")).otherwise(F.col("y"))
+    near = held.where(both * 100 >= either * percent).select(later.alias("id")).distinct()
+    near = store(near.withColumn("near", F.lit(True)), f"{folder}/near.parquet")
 
     # all lines of a set that comes after a similar one go, and all but the first of any other
-    near = near.withColumn("near", F.lit(True))
     gone = first.join(near, "id", "left").where("near OR place < last")
     gone = gone.select(*key, F.col("place").alias("first"), F.coalesce("near", F.lit(False)).alias("near"))
-    return keyed.select(*key, "place").join(gone, key).where("near OR place > first").select("place")
+    return sets.select(*key, "place").join(gone, key).where("near OR place > first").select("place")
 
 
 def drop_similar_lines(
@@ -124,8 +149,8 @@ def drop_similar_lines(
     Columns: ``doc_id, text, removed_lines``. Earlier means a smaller document
     id, then a smaller line number; a line that goes itself still counts as
     earlier for others. Rows without an id come first. Rows that repeat both id
-    and text count as one document. Null texts stay null. Lines without words
-    always stay. Words are separated by white space, so a line in a script
+    and text count as one document. Null texts stay null, and an empty table
+    gives an empty result. Lines without words always stay. Words are separated by white space, so a line in a script
     without spaces is one word and goes only when it is repeated as a whole.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.hash(text_col).alias("tag"), F.col(text_col).alias("text"))

@@ -228,6 +228,14 @@ def test_similar_lines(spark):
     assert rows_of(line_dedup.drop_similar_lines(spark.createDataFrame(rows, SCHEMA))) == sorted(want, key=str)
 
 
+def test_similar_lines_of_odd_rows(spark):
+    line = "one two three four five six"
+    rows = [(None, f"{line}\nkeep this"), (3, f"x\n{line} seven"), (3, f"x\n{line} seven"), (3, line.upper()), (4, "x")]
+    found = rows_of(line_dedup.drop_similar_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert found == sorted([(None, rows[0][1], 0), (3, "x", 1), (3, "x", 1), (3, "", 1), (4, "", 1)], key=str)
+    assert line_dedup.drop_similar_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_odd_tables_run(spark, odd_dir):
     n = spark.read.parquet(f"{odd_dir}/documents.parquet").count()
     for job in (
