@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kcentric.llm.frames import free_name
+from kcentric.session import cut_lineage
 from kcentric.sources.tables import read_table
 
 DAMPING = 0.7  # default target: a source's weight is its document count to this power
+FEW_SOURCES = 1000  # so many rates, at most 8 kB each, are sent to every task
 MAX_RATE = 500.0  # a larger mean is drawn as the sum of several Poisson numbers
 
 
@@ -86,8 +88,8 @@ def mix_sources(
     times, in random order.
 
     ``copy_col`` names an extra column that numbers the copies of a document
-    from 0. Documents with equal ids draw equal counts. A null id draws like
-    any other id, so give documents ids. Texts play no part. An empty table
+    from 0. Documents with equal ids draw equal counts. Rows without an id draw
+    by all their columns instead. Texts play no other part. An empty table
     gives an empty mix.
     """
     key, draws, below, copy, order = (
@@ -100,8 +102,14 @@ def mix_sources(
         parts.cast("int").alias(draws),
         _cumulative_poisson(F.col("rate") / parts).alias(below),
     )
+    rates = cut_lineage(rates)
+    if rates.count() <= FEW_SOURCES:  # so the documents are not exchanged by source
+        rates = F.broadcast(rates)
+    # a null adds nothing to a hash: only rows without an id are told apart by their columns
+    columns = F.when(F.col(id_col).isNull(), F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns])))
     # 53 hashed bits: a uniform double in [0, 1)
-    uniform = lambda draw: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), draw), 11) / F.lit(float(1 << 53))
+    hashed = lambda draw: F.xxhash64(F.lit(seed), F.col(id_col), columns, draw)
+    uniform = lambda draw: F.shiftrightunsigned(hashed(draw), 11) / F.lit(float(1 << 53))
     uniforms = F.transform(F.sequence(F.lit(1), F.col(draws)), uniform)
     drawn = F.aggregate(uniforms, F.lit(0), lambda n, u: n + F.size(F.filter(F.col(below), lambda p: p <= u)))
     mixed = (
@@ -109,7 +117,7 @@ def mix_sources(
         .withColumn(copy, F.explode(F.sequence(F.lit(0), drawn)))
         .where(F.col(copy) > 0)
         .withColumn(copy, F.col(copy) - 1)
-        .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_col), F.col(copy)))
+        .withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(id_col), columns, F.col(copy)))
     )
     shuffled = mixed.repartition(F.col(order)).sortWithinPartitions(order)
     kept = [F.col(f"`{c}`") for c in docs.columns]

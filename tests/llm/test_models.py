@@ -88,6 +88,16 @@ def test_mixing_reaches_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_draw_separately(spark, monkeypatch):
+    rows = [(None, f"text {i}", "a" if i % 2 else "b") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs)
+    found = sorted(map(tuple, mixed.collect()), key=str)
+    assert 850 < len(found) < 1150 and 550 < len(set(found)) < 720  # Poisson with mean 1 leaves out 37 %
+    monkeypatch.setattr(mixing, "FEW_SOURCES", 1)  # more sources than are sent to every task
+    assert sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str) == found
+
+
 def test_mixing_spreads_large_rates(spark):
     source = F.when(F.col("id") < 100, "tiny").otherwise("big")
     docs = spark.range(200_000).select(F.col("id").alias("doc_id"), source.alias("source"))
