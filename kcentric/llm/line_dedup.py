@@ -85,8 +85,6 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     Sets too small to be similar to any other set are only matched when equal.
     """
     folder = new_work_dir(lines.sparkSession, "similar-lines")
-    # a condition on the words themselves would have them split once more
-    lines = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     by_rarity = _by_rarity(lines)
     sets = lines.select("place", F.sort_array(F.transform(_words(F.col("line")), by_rarity)).alias("words"))
     n = F.size("words")
@@ -100,40 +98,52 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
         _parities(F.col("words")).alias("bits"),
         F.slice("words", F.lit(1), prefix).alias("prefix"),
     )
-    sets = store(sets, f"{folder}/sets.parquet")
+    # a condition on the words before they are stored would have them split once more
+    sets = store(sets, f"{folder}/sets.parquet").where("n > 0")
     key = ["a", "b"]
     first = sets.groupBy(*key).agg(
         F.min("place").alias("place"),
         F.max("place").alias("last"),
         *[F.first(c).alias(c) for c in ("n", "bits", "prefix")],
     )
-    first = store(first.withColumn("id", F.monotonically_increasing_id()), f"{folder}/first.parquet")
+    # sets are numbered in the order of their earliest lines
+    first = first.orderBy("place").withColumn("id", F.monotonically_increasing_id())
+    first = store(first, f"{folder}/first.parquet")
 
     tokens = first.select("id", "n", "bits", F.posexplode("prefix").alias("at", "word"))
     x, y = tokens.alias("x"), tokens.alias("y")
     least = _least_shared(F.col("x.n"), F.col("y.n"), percent)
+    differing = F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits")))
     pairs = x.join(
         y,
         (F.col("x.word") == F.col("y.word"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
         & (F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at")) >= least)
-        & (F.bit_count(F.col("x.bits").bitwiseXOR(F.col("y.bits"))) <= F.col("x.n") + F.col("y.n") - 2 * least),
+        & (differing <= F.col("x.n") + F.col("y.n") - 2 * least),
     )
-    pairs = store(pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y")).distinct(), f"{folder}/pairs.parquet")
+    pairs = pairs.select(F.col("x.id").alias("x"), F.col("y.id").alias("y"), differing.alias("differing"))
+    pairs = store(pairs.distinct(), f"{folder}/pairs.parquet")
 
     paired = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
     places = first.select("id", "place").join(paired, "id", "left_semi")
-    whole = places.join(lines, "place").select("id", "place", _words(F.col("line")).alias("words"))
+    whole = places.join(lines, "place").select("id", _words(F.col("line")).alias("words"))
     whole = store(whole, f"{folder}/whole.parquet")
-    held = pairs
-    for side in ("x", "y"):
-        held = held.join(whole.select(F.col("id").alias(side), F.struct("place", "words").alias(f"{side}_set")), side)
-    both = F.size(F.array_intersect("x_set.words", "y_set.words"))
-    either = F.size("x_set.words") + F.size("y_set.words") - both
-    later = F.when(F.col("x_set.place") > F.col("y_set.place"), F.col("x")).otherwise(F.col("y"))
-    near = held.where(both * 100 >= either * percent).select(later.alias("id")).distinct()
-    near = store(near.withColumn("near", F.lit(True)), f"{folder}/near.parquet")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """``id`` of the later set of each pair that is similar indeed."""
+        for side in ("x", "y"):
+            pairs = pairs.join(whole.select(F.col("id").alias(side), F.col("words").alias(f"{side}_words")), side)
+        both = F.size(F.array_intersect("x_words", "y_words"))
+        either = F.size("x_words") + F.size("y_words") - both
+        return pairs.where(both * 100 >= either * percent).select(F.col("y").alias("id")).distinct()
+
+    # one similar set is enough, so the likeliest is tried first and the others only where it fails
+    likeliest = pairs.groupBy("y").agg(F.min(F.struct("differing", "x")).alias("best")).select("best.x", "y")
+    near = store(similar(likeliest), f"{folder}/near.parquet")
+    others = pairs.select("x", "y").join(near, F.col("y") == F.col("id"), "left_anti")
+    near = near.union(store(similar(others), f"{folder}/near-others.parquet")).distinct()
+    near = near.withColumn("near", F.lit(True))
 
     # all lines of a set that comes after a similar one go, and all but the first of any other
     gone = first.join(near, "id", "left").where("near OR place < last")
