@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from kcentric.operators import coreset as cs
 from kcentric.operators import cover as cv
 from kcentric.operators import reports as rp
+from kcentric.operators.means import refine_centers_to_means
 from kcentric.operators.proximity import (
     assign_nearest,
     center_list,
@@ -475,6 +476,20 @@ def cluster_assignments_job(
     return spark.read.parquet(target)
 
 
+def refine_centers_to_means_job(
+    spark: SparkSession,
+    tables_dir: str,
+    dataset: str = DATASET,
+    k: int = K,
+    z: int = Z,
+    num_shards: int = SHARDS,
+    rounds: int = 5,
+) -> DataFrame:
+    """The two-round method's centers, moved to means that the ``z`` farthest points don't distort."""
+    points = point_sets(spark, tables_dir, dataset)
+    return refine_centers_to_means(points, cv.kcenter_outliers(points, k, z, num_shards).centers, z, rounds)
+
+
 def kcenter_outlier_points_job(
     spark: SparkSession,
     tables_dir: str,

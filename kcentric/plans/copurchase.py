@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kcentric.operators import copurchase as cp
+from kcentric.operators import returns
 from kcentric.plans.clustering import SHARDS, customer_kcenter_segments_job
 from kcentric.sources.tables import invoice_lines
 
@@ -23,6 +24,11 @@ def segment_top_products_job(
     return cp.segment_top_products(invoice_lines(spark, tables_dir), segments, h)
 
 
+def match_returns_to_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which purchases returned units came from, oldest first, and returns without a purchase."""
+    return returns.match_returns_to_purchases(invoice_lines(spark, tables_dir))
+
+
 ALSO_BOUGHT_PRODUCTS_SQL = """
 WITH pairs AS (
   SELECT DISTINCT product_id, customer_id FROM invoice_lines
