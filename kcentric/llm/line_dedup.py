@@ -23,6 +23,7 @@ from kcentric.sources.tables import read_table
 
 PERCENT = 80  # least Jaccard similarity
 RARITY_BUCKETS = 1 << 17  # a power of two; words are counted by hash, as the order only has to be the same for all
+PARITY_PARTS = 8  # a power of two; 64 bits each
 
 
 def _split_words(line: Column) -> Column:
@@ -130,6 +131,19 @@ def similar_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     whole = places.join(lines, "place").select("id", _words(F.col("line")).alias("words"))
     whole = store(whole, f"{folder}/whole.parquet")
 
+    # longer parities tell nearly all other pairs apart, at a fraction of the size of the words
+    def in_part(i: int) -> Callable[[Column], Column]:
+        return lambda w: F.shiftrightunsigned(w, 6).bitwiseAND(F.lit(PARITY_PARTS - 1).cast("long")) == i
+
+    parts = [_parities(F.filter("words", in_part(i))) for i in range(PARITY_PARTS)]
+    sketches = whole.select("id", F.size("words").alias("n"), F.array(*parts).alias("bits"))
+    for side in ("x", "y"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.struct("n", "bits").alias(f"{side}_sketch")), side)
+    apart = [F.bit_count(F.col("x_sketch.bits")[i].bitwiseXOR(F.col("y_sketch.bits")[i])) for i in range(PARITY_PARTS)]
+    sizes = F.col("x_sketch.n"), F.col("y_sketch.n")
+    pairs = pairs.where(sum(apart[1:], apart[0]) <= sizes[0] + sizes[1] - 2 * _least_shared(*sizes, percent))
+    pairs = store(pairs.select("x", "y", "differing"), f"{folder}/close-pairs.parquet")
+
     def similar(pairs: DataFrame) -> DataFrame:
         """``id`` of the later set of each pair that is similar indeed."""
         for side in ("x", "y"):
