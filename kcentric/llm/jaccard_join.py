@@ -26,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kcentric.llm.components import connected_components
@@ -160,11 +160,12 @@ def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _families(signatures: DataFrame) -> DataFrame:
-    """``doc_id, family``: documents connected by shared signatures."""
-    shared = signatures.groupBy("signature").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-    shared = cut_lineage(shared.where("n > 1").drop("n"))
-    edges = signatures.join(shared, "signature").select("a", F.col("doc_id").alias("b"))
-    found = connected_components(edges)
+    """``doc_id, family``: documents connected by shared signatures.
+
+    Signatures take more room than anything else here, so they are exchanged once.
+    """
+    first = F.min("doc_id").over(Window.partitionBy("signature"))
+    found = connected_components(signatures.select(first.alias("a"), F.col("doc_id").alias("b")))
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
 
 

@@ -277,3 +277,17 @@ def test_repeated_spans_match_a_plain_search(spark):
     for partitions in (1, 6):
         found = sentence_spans.drop_repeated_spans(docs.repartition(partitions)).select("doc_id", "text").collect()
         assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_signatures_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def sign(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame.assign(signature=frame["doc_id"] // 3)
+
+    signatures = spark.range(9).toDF("doc_id").mapInPandas(sign, "doc_id long, signature long")
+    families = {(r.doc_id, r.family) for r in jaccard_join._families(signatures).collect()}
+    assert families == {(i, i - i % 3) for i in range(9)}
+    assert made.value == 9
