@@ -6,9 +6,11 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -112,6 +114,23 @@ def test_top_k_matches_sql(spark, sf01, monkeypatch):
     oracle.assert_same(topk_search.top_k_inner_product_job(spark, sf01), sf01, topk_search.TOP_K_INNER_PRODUCT_SQL)
 
 
+@pytest.mark.parametrize("scale", [1.0, 3e5])
+def test_top_k_of_long_and_empty_vectors(spark, monkeypatch, scale):
+    monkeypatch.setattr(topk_search, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(300, 6)) * scale * rng.choice([0.01, 1.0], size=(300, 1))
+    rows[200:] = rows[100:200] + rng.integers(0, 2, size=(100, 6)) / 256  # nearly equal scores
+    rows = [(i, [] if i % 90 == 7 else row.tolist()) for i, row in enumerate(rows)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = topk_search.top_k_inner_product(vectors, F.col("vec_id") % 10 == 7).collect()
+    whole = {i: [math.floor(256 * x) for x in row] for i, row in rows}
+    wanted = set()
+    for query in range(7, 300, 10):
+        scores = [(-sum(x * y for x, y in zip(whole[query], v)), i) for i, v in whole.items() if i != query]
+        wanted |= {(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)}
+    assert {tuple(r) for r in found} == wanted
+
+
 def test_top_k_of_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, None), (4, [None, 1.0]), (5, [float("nan"), 1.0]), (6, [-1.0, 2.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
