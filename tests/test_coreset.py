@@ -115,3 +115,15 @@ def test_farthest_first_global_radius(spark, monkeypatch):
     centers = [r["coords"] for r in got]
     radius = max(min(math.sqrt(_sq(c, q)) for q in centers) for _, c in pts)
     assert all(r["radius"] == radius for r in got)
+
+
+def test_one_pass_gives_many_picks(spark, monkeypatch):
+    monkeypatch.setattr(cs, "GATHERED_ROWS", 256)
+    rng = random.Random(5)
+    pts = [(i, [float(rng.randrange(60)), float(rng.randrange(60))]) for i in range(4000)]  # many ties and copies
+    passes = []
+    farthest = cs._farthest_rows
+    monkeypatch.setattr(cs, "_farthest_rows", lambda *args: passes.append(1) or farthest(*args))
+    got = cs.weighted_coreset(_frame(spark, pts), 60, 2, force_distributed=True).collect()
+    assert {(r["shard"], r["center_idx"]): (r["point_id"], r["weight"]) for r in got} == brute_coreset(pts, 60, 2)
+    assert len(passes) < 30
