@@ -172,3 +172,31 @@ def test_distributed_cover_matches_plain_version(spark):
     got = [r["point_id"] for r in result.centers.orderBy("center_idx").collect()]
     assert result.guesses == want_guesses
     assert got == want_picks
+
+
+def test_distributed_cover_weighs_few_balls(spark, monkeypatch):
+    """Clusters with copies and weights: the same centers as in one task, though most
+    balls are ruled out by the bounds of their tiles."""
+    rng = np.random.default_rng(5)
+    x = np.vstack([rng.normal(c, 2.0, (1500, 3)) for c in ((0, 0, 0), (60, 0, 0), (0, 60, 60))])
+    x = np.vstack([rng.permutation(x), x[:300], [[900.0, 0.0, 0.0]]]).round(1)
+    w = rng.integers(1, 4, len(x))
+    picks, guesses = cv.greedy_cover(x, w, 3, 20, 0, "inclusive")
+
+    weighed = []
+    open_weights = cv._open_weights
+
+    def counted(points, chosen, cover_r, boundary, low, high, radius):
+        weighed.append(len(low) if low is high else 0)
+        return open_weights(points, chosen, cover_r, boundary, low, high, radius)
+
+    monkeypatch.setattr(cv, "_open_weights", counted)
+    monkeypatch.setattr(cv, "FIRST_CANDIDATES", 64)
+    frame = spark.createDataFrame(
+        [(i, c.tolist(), int(wi)) for i, (c, wi) in enumerate(zip(x, w))],
+        "point_id bigint, coords array<double>, weight bigint",
+    )
+    result = cv.weighted_kcenter_outliers(frame, 3, 20, weight="weight", force_distributed=True)
+    assert result.guesses == guesses
+    assert [r["point_id"] for r in result.centers.orderBy("center_idx").collect()] == picks
+    assert sum(weighed) < len(guesses) * len(x)  # every guess used to weigh every ball, and again for each center
