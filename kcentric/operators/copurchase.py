@@ -1,55 +1,109 @@
 """Products that the same customers bought.
 
 Counting shared customers means pairing the products of every customer, and a
-customer with many products has a great many pairs. So each customer's products
-are cut into lists of at most ``LIST_PRODUCTS``. Pairs inside a list need no
-exchange. Each two lists of one customer meet under a key of their own, so the
-pairs of a heavy customer are spread over as many tasks as there are pairs of
-lists. Pairs are counted once, in one order, before any of them moves.
+customer with many products has a great many pairs. So products are dealt into
+lists of a few thousand, and each two lists have one table of counts in one task.
+A customer's products reach it as two short arrays, which are counted together
+there. Pairs themselves never move, only their counts do, and of these only the
+highest where no more are asked for.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kcentric.operators.popularity import popularity_order, product_customer_pairs
+from kcentric.session import cut_lineage
+
+# Workers may lack this package; the functions below travel with their tasks.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Products in one list, about; a task counts in a table of its square.
+LIST_PRODUCTS = 4096
+
 
-# Products in one list; two lists make at most its square of pairs in one row.
-LIST_PRODUCTS = 256
+def _listed_products(pairs: DataFrame, list_products: int) -> tuple[DataFrame, int]:
+    """``product_id, customers, list, place`` of each product, its place being that in
+    the order of its list, and the number of lists."""
+    products = cut_lineage(pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers")))
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    # Few products are spread over enough lists to keep all cores busy.
+    lists = max(math.isqrt(2 * cores) + 1, -(-products.count() // list_products))
+    listed = products.withColumn("list", F.pmod(F.xxhash64("product_id"), F.lit(lists)).cast("int"))
+    place = F.row_number().over(Window.partitionBy("list").orderBy("product_id")) - 1
+    return cut_lineage(listed.withColumn("place", place)), lists
 
 
-def _product_lists(pairs: DataFrame, list_products: int) -> DataFrame:
-    """``customer_id, list, lists, products``: each customer's products in sorted
-    lists, numbered from 0 in the order of the products."""
-    row = F.row_number().over(Window.partitionBy("customer_id").orderBy("product_id"))
-    numbered = pairs.withColumn("list", F.floor((row - 1) / list_products).cast("int"))
-    lists = numbered.groupBy("customer_id", "list").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    of_customer = Window.partitionBy("customer_id")
-    return lists.withColumn("lists", F.max("list").over(of_customer) + 1)
+def _count_together(most: int | None):
+    """How many rows hold each two places, one of ``before`` and one of ``after``; with
+    ``most``, only the highest counts of each place before."""
+
+    def run(batches):
+        tables: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            keys = zip(*(batch[c].to_pylist() for c in ("list", "other_list", "size", "other_size")))
+            sides = []
+            for name in ("before", "after"):
+                column = batch[name]
+                ends = column.offsets.to_numpy()
+                sides.append((column.values.to_numpy(), ends[:-1].tolist(), ends[1:].tolist()))
+            (x, x_from, x_to), (y, y_from, y_to) = sides
+            for i, (one, other, rows, columns) in enumerate(keys):
+                if (one, other) not in tables:
+                    tables[one, other] = np.zeros((rows, columns), np.int32)
+                tables[one, other][x[x_from[i] : x_to[i], None], y[y_from[i] : y_to[i]]] += 1
+        for (one, other), table in tables.items():
+            if one == other:
+                np.fill_diagonal(table, 0)
+            for place, counts in enumerate(table):
+                found = np.flatnonzero(counts)
+                if most is not None and len(found) > most:
+                    found = found[np.argsort(-counts[found], kind="stable")[:most]]
+                same = lambda value: pa.array(np.full(len(found), value, np.int32))
+                columns = [same(one), same(place), same(other), pa.array(found.astype(np.int32)), pa.array(counts[found].astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["list", "place", "other_list", "other_place", "shared_customers"])
+
+    return run
+
+
+def _shared_both_ways(pairs: DataFrame, products: DataFrame, lists: int, most: int | None = None) -> DataFrame:
+    """``product_id, other_product_id, shared_customers`` for every two products that some
+    customer bought both, in both orders. With ``most``, products that cannot be among
+    the ``most`` others with the highest counts, ties by number, may be left out."""
+    sizes = Window.partitionBy("list")
+    placed = products.select("product_id", "list", "place", F.count(F.lit(1)).over(sizes).cast("int").alias("size"))
+    bought = pairs.join(placed, "product_id").groupBy("customer_id", "list", "size")
+    bought = cut_lineage(bought.agg(F.collect_list("place").alias("before")))
+    other = bought.select("customer_id", F.col("list").alias("other_list"), F.col("size").alias("other_size"), F.col("before").alias("after"))
+    meet = bought.join(other, "customer_id").drop("customer_id")
+    # One table a task, or several small ones.
+    longest = products.groupBy("list").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(lists**2, max(4 * cores, -(-((lists * longest) ** 2) // LIST_PRODUCTS**2)))
+    task = F.pmod(F.col("list") * lists + F.col("other_list"), F.lit(tasks))
+    counted = meet.repartitionById(tasks, task).mapInArrow(
+        _count_together(most), "list int, place int, other_list int, other_place int, shared_customers long"
+    )
+    names = products.select("product_id", "list", "place")
+    others = names.toDF("other_product_id", "other_list", "other_place")
+    return counted.join(names, ["list", "place"]).join(others, ["other_list", "other_place"]).select(
+        "product_id", "other_product_id", "shared_customers"
+    )
 
 
 def shared_customers(pairs: DataFrame, list_products: int = LIST_PRODUCTS) -> DataFrame:
     """``product_a, product_b, shared_customers`` for every two products, a before b,
     that some customer bought both; ``pairs`` holds ``product_id, customer_id`` once."""
-    lists = _product_lists(pairs, list_products)
-    later = lambda items, i: F.slice(items, i + 1, F.size(items))
-    within = lists.select(F.posexplode("products").alias("at", "product_a"), "products").select(
-        "product_a", F.explode(later("products", F.col("at") + 1)).alias("product_b")
-    )
-    split = lists.where("lists > 1")
-    first = split.where("list < lists - 1").select(
-        "customer_id", F.col("list").alias("low"), F.explode(F.sequence(F.col("list") + 1, F.col("lists") - 1)).alias("high"),
-        F.col("products").alias("before"),
-    )
-    second = split.where("list > 0").select(
-        "customer_id", F.explode(F.sequence(F.lit(0), F.col("list") - 1)).alias("low"), F.col("list").alias("high"),
-        F.col("products").alias("after"),
-    )
-    across = first.join(second, ["customer_id", "low", "high"]).select(F.explode("before").alias("product_a"), "after")
-    across = across.select("product_a", F.explode("after").alias("product_b"))
-    counted = within.unionByName(across).groupBy("product_a", "product_b")
-    return counted.agg(F.count(F.lit(1)).alias("shared_customers"))
+    pairs = cut_lineage(pairs)
+    shared = _shared_both_ways(pairs, *_listed_products(pairs, list_products))
+    return shared.where("product_id < other_product_id").toDF("product_a", "product_b", "shared_customers")
 
 
 def also_bought_products(tx: DataFrame, h: int, list_products: int = LIST_PRODUCTS) -> DataFrame:
@@ -62,15 +116,12 @@ def also_bought_products(tx: DataFrame, h: int, list_products: int = LIST_PRODUC
     """
     if h is None or h < 1:
         raise ValueError("h must be >= 1")
-    pairs = product_customer_pairs(tx)
-    both = F.explode(F.array(*[
-        F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
-        for a, b in (("product_a", "product_b"), ("product_b", "product_a"))
-    ]))
-    shared = shared_customers(pairs, list_products).select(both.alias("two"), "shared_customers")
+    pairs = cut_lineage(product_customer_pairs(tx))
+    products, lists = _listed_products(pairs, list_products)
+    shared = _shared_both_ways(pairs, products, lists, h)
     order = Window.partitionBy("product_id").orderBy(F.desc("shared_customers"), "other_product_id")
-    top = shared.select("two.*", "shared_customers").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= h)
-    customers = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
+    top = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= h)
+    customers = products.select("product_id", "customers")
     return top.join(customers, "product_id").select(
         "product_id", "rank", "other_product_id", "shared_customers",
         (F.col("shared_customers") / F.col("customers")).alias("share"),

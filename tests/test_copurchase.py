@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -37,6 +37,20 @@ def test_a_customer_who_bought_every_product(spark, list_products):
     assert {(r.product_a, r.product_b): r.shared_customers for r in rows} == plain
 
 
+@pytest.mark.parametrize("list_products", [4, 4096])
+def test_no_row_is_made_for_each_pair_of_a_customer(spark, list_products):
+    baskets = {c: range(c % 3, 40, 1 + c % 4) for c in range(30)}
+    bought = lines(spark, [(f"p{p:02}", c, 1) for c, ps in baskets.items() for p in ps])
+    plain = Counter(pair for ps in baskets.values() for pair in permutations([f"p{p:02}" for p in ps], 2))
+    found = cp.also_bought_products(bought, 3, list_products)
+    best = {}
+    for (a, b), n in sorted(plain.items(), key=lambda x: (x[0][0], -x[1], x[0][1])):
+        best.setdefault(a, []).append((b, n))
+    expected = {(a, i + 1, b, n) for a, others in best.items() for i, (b, n) in enumerate(others[:3])}
+    assert {tuple(r)[:4] for r in found.collect()} == expected
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ties_shares_and_lines_that_do_not_count(spark):
     bought = [("b", 1, 1), ("a", 1, 2), ("c", 1, 1), ("a", 2, 1), ("b", 2, 1), ("a", 3, 1), ("lone", 9, 1),
               ("c", 2, -1), ("c", 3, None), ("c", None, 1), ("b", None, 1)]
