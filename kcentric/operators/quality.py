@@ -15,14 +15,22 @@ from kcentric.sources.tables import TRANSACTION_FIELDS
 INVOICE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def _lines_together(tx: DataFrame) -> DataFrame:
+    """``tx`` with all rows of a line in one task.
+
+    Few lines are repeated, so merging them before they are exchanged would save
+    little, and a task would hold nearly all lines of the file part that it reads.
+    """
+    return tx.repartition(*TRANSACTION_FIELDS)
+
+
 def dedupe_invoice_lines(tx: DataFrame) -> DataFrame:
     """One row per line: rows equal in the eight fields (nulls equal) merge,
     keeping the earliest ``received_at``; ``copies`` counts the merged rows.
 
-    Grouping on all eight fields spreads a hot product over many keys, and
-    map-side aggregation merges exact copies before the shuffle.
+    Grouping on all eight fields spreads a hot product over many keys.
     """
-    return tx.groupBy(*TRANSACTION_FIELDS).agg(
+    return _lines_together(tx).groupBy(*TRANSACTION_FIELDS).agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).cast("long").alias("copies"),
     )
@@ -35,7 +43,7 @@ def invoice_line_duplicates(tx: DataFrame) -> DataFrame:
     distinct times takes a first grouping that includes ``received_at``,
     then a second on the line alone.
     """
-    per_time = tx.groupBy(*TRANSACTION_FIELDS, "received_at").agg(F.count(F.lit(1)).alias("_n"))
+    per_time = _lines_together(tx).groupBy(*TRANSACTION_FIELDS, "received_at").agg(F.count(F.lit(1)).alias("_n"))
     per_line = per_time.groupBy(*TRANSACTION_FIELDS).agg(
         F.sum("_n").alias("copies"),
         F.count(F.lit(1)).alias("_times"),
