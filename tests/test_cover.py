@@ -6,10 +6,13 @@ given by coordinate, in selection order.
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from kcentric.operators import cover as cv
+from kcentric.operators.ball_tree import weights_in_balls
 
 LINE = [0, 1, 2, 10, 11, 12, 100]
 
@@ -200,3 +203,24 @@ def test_distributed_cover_weighs_few_balls(spark, monkeypatch):
     assert result.guesses == guesses
     assert [r["point_id"] for r in result.centers.orderBy("center_idx").collect()] == picks
     assert sum(weighed) < len(guesses) * len(x)  # every guess used to weigh every ball, and again for each center
+
+
+def test_weighing_many_balls_holds_few_distances_at_once():
+    rng = np.random.default_rng(5)
+    x, weight = rng.normal(size=(1000, 7)).round(1), rng.integers(1, 6, 1000)
+    balls = np.tile(x, (66, 1))
+    tracemalloc.start()
+    held = weights_in_balls(x, weight, balls, 2.0)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    near = np.sqrt(sum((x[:, None, i] - x[:, i]) ** 2 for i in range(7))) <= 2.0
+    assert held.tolist() == (near @ weight).tolist() * 66
+    assert most < 30e6
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1.0, 0.0), (1.0, 1e9), (1e-22, 0.0), (1e25, 0.0)])
+def test_balls_hold_points_on_their_surface_at_any_scale(scale, shift):
+    x = np.array([[i, j] for i in range(30) for j in range(30)]) * scale + shift
+    weight = np.arange(1, len(x) + 1)
+    near = np.sqrt(sum((x[:, None, i] - x[:, i]) ** 2 for i in range(2))) <= 5 * scale
+    assert weights_in_balls(x, weight, x, 5 * scale).tolist() == (near @ weight).tolist()
